@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,13 +106,6 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
 
 
-def _forest(c: Candidate, seed: int = 42) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        labelCol="label", featuresCol="features", numTrees=c.num_trees,
-        maxDepth=c.max_depth or MLLIB_MAX_DEPTH, minInstancesPerNode=c.min_leaf,
-        featureSubsetStrategy="all", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
-
-
 def _distinct_candidates(grid: Sequence[Candidate]) -> list[Candidate]:
     seen, out = set(), []
     for c in sorted(grid, key=lambda c: (c.num_trees, c.max_depth or MLLIB_MAX_DEPTH, c.min_leaf,
@@ -134,12 +127,11 @@ def _fit_symbol(spark: SparkSession, rows: DataFrame, symbol: str, grid: Sequenc
     base = RandomForestRegressor(labelCol="label", featuresCol="features",
                                  featureSubsetStrategy="all", seed=seed, maxMemoryInMB=1024,
                                  cacheNodeIds=True)
-    pgrid = ParamGridBuilder()
     maps = []
     for c in candidates:
         maps.append({base.numTrees: c.num_trees, base.maxDepth: c.max_depth or MLLIB_MAX_DEPTH,
                      base.minInstancesPerNode: c.min_leaf})
-    cv = CrossValidator(estimator=base, estimatorParamMaps=maps or pgrid.build(),
+    cv = CrossValidator(estimator=base, estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(metricName="mse"), foldCol="fold",
                         numFolds=N_FOLDS, parallelism=2, seed=seed)
     cv_model = cv.fit(train)
@@ -198,12 +190,12 @@ def _summaries(spark: SparkSession, models_dir: str) -> DataFrame:
 def model_report(spark: SparkSession, models_dir: str) -> DataFrame:
     """One row per symbol: sizes, chosen parameters, cv_mse and test errors."""
     s = _summaries(spark, models_dir)
-    best = F.element_at("candidates", F.col("best") + 1)
+    best = F.element_at("candidates", (F.col("best") + 1).cast("int"))
     return s.select(
         "symbol", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
         best[0].cast("int").alias("num_trees"), best[1].cast("int").alias("max_depth"),
         best[2].cast("int").alias("min_leaf"), best[3].cast("int").alias("min_split"),
-        F.element_at("cv_mse", F.col("best") + 1).alias("cv_mse"),
+        F.element_at("cv_mse", (F.col("best") + 1).cast("int")).alias("cv_mse"),
         "mse", "mae", "r2")
 
 
