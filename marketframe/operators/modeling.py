@@ -163,8 +163,13 @@ def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir:
     """Fit one tuned forest per symbol with at least ``min_rows`` model rows.
 
     ``split_rows`` carries is_test and, on training rows, fold. Finished symbols (a summary file
-    exists) are skipped, so a stopped run resumes where it left off. Returns the symbols done.
+    exists) are skipped, so a stopped run resumes where it left off; once every symbol is done a
+    manifest lists them and later calls return at once. Returns the symbols done.
     """
+    manifest = f"{models_dir}/symbols.json".replace("file:", "")
+    if os.path.exists(manifest):
+        with open(manifest) as fh:
+            return json.load(fh)
     counts = split_rows.groupBy("symbol").count().where(F.col("count") >= min_rows)
     symbols = sorted(r["symbol"] for r in counts.select("symbol").collect())
     rows = split_rows.join(counts.select("symbol"), "symbol", "left_semi").cache()
@@ -179,6 +184,9 @@ def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir:
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         done = list(pool.map(work, symbols))
     rows.unpersist()
+    os.makedirs(models_dir.replace("file:", ""), exist_ok=True)
+    with open(manifest, "w") as fh:
+        json.dump(done, fh)
     return done
 
 
@@ -228,7 +236,13 @@ def load_model(models_dir: str, symbol: str) -> PipelineModel:
 
 
 def score_per_symbol(rows: DataFrame, models_dir: str, symbols: Sequence[str]) -> DataFrame:
-    """Apply each symbol's saved model to its rows; one small transform per modelled symbol."""
+    """Apply each symbol's saved model to its rows; one small transform per modelled symbol.
+
+    The rows are materialised once (checkpoint) so the per-symbol transforms do not each
+    recompute their lineage.
+    """
+    if rows.sparkSession.sparkContext.getCheckpointDir():
+        rows = rows.checkpoint()
     parts = []
     for s in symbols:
         model = load_model(models_dir, s)
