@@ -15,9 +15,15 @@ def strip_outer_space(c: Column) -> Column:
 
 
 def valid_bar_date(text: Column) -> Column:
-    """Parse a stored bar date; NULL unless the trimmed text is a real YYYY-MM-DD date."""
+    """Parse a stored bar date; NULL unless the trimmed text is a real YYYY-MM-DD date.
+
+    Clean text takes the fast branch; only the rare padded values pay for the trim.
+    """
     trimmed = strip_outer_space(text)
-    return F.when(trimmed.rlike(ISO_DATE_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd"))
+    return (
+        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(trimmed.rlike(ISO_DATE_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd"))
+    )
 
 
 def nan_to_null(c: Column) -> Column:

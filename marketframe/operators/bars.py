@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import nan_to_null, round_to_long, valid_bar_date
@@ -32,27 +32,46 @@ def quarantined_dates(prices: DataFrame) -> DataFrame:
     return with_bar_date(prices).where(F.col("bar_date").isNull()).drop("bar_date")
 
 
+# Vendors of the price table, coded so the first-load aggregate keeps only fixed-width values.
+VENDORS = ["nasdaq", "alpha_vantage"]
+
+
+def vendor_code(vendor: Column) -> Column:
+    """Index of the vendor in VENDORS; an unknown vendor fails the job rather than vanish."""
+    out = None
+    for i, name in enumerate(VENDORS):
+        out = F.when(vendor == name, F.lit(i)) if out is None else out.when(vendor == name, i)
+    return out.otherwise(F.raise_error(F.concat(F.lit("unknown vendor: "), vendor)).cast("int"))
+
+
+def vendor_name(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in VENDORS]), code + 1)
+
+
 def rebuild_daily_bars(prices: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the valid-dated row with the smallest ingest_seq.
 
     Values are kept as stored (NaN read as NULL), volume is rounded to an integer, and no price
     checks are made. Appending rows with a larger ingest_seq never changes an existing bar.
+    Every aggregate keeps a fixed-width buffer, so the planner uses a hash aggregate with a
+    map-side partial step.
     """
+    by_seq = F.col("ingest_seq")
     kept = (
         with_bar_date(prices)
         .where(F.col("bar_date").isNotNull())
         .groupBy("symbol", "bar_date")
-        .agg(F.min_by(
-            F.struct("ingest_seq", *PRICE_FIELDS, "volume", "vendor"), F.col("ingest_seq")
-        ).alias("k"))
+        .agg(*[F.min_by(c, by_seq).alias(c) for c in [*PRICE_FIELDS, "volume"]],
+             F.min_by(vendor_code(F.col("vendor")), by_seq).alias("vendor"),
+             F.min(by_seq).alias("ingest_seq"))
     )
     return kept.select(
         "symbol",
         F.col("bar_date").alias("date"),
-        *[nan_to_null(F.col(f"k.{c}")).alias(c) for c in PRICE_FIELDS],
-        round_to_long(F.col("k.volume")).alias("volume"),
-        F.col("k.vendor").alias("vendor"),
-        F.col("k.ingest_seq").alias("ingest_seq"),
+        *[nan_to_null(F.col(c)).alias(c) for c in PRICE_FIELDS],
+        round_to_long(F.col("volume")).alias("volume"),
+        vendor_name(F.col("vendor")).alias("vendor"),
+        "ingest_seq",
     )
 
 
