@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -153,8 +152,24 @@ def _fit_symbol(spark: SparkSession, rows: DataFrame, symbol: str, grid: Sequenc
         "importances": [float(v) for v in model.featureImportances.toArray()],
     }
     data.unpersist()
-    with open(f"{out_dir}/summary.json".replace("file:", ""), "w") as fh:
-        json.dump(summary, fh)
+    write_json(spark, summary, f"{out_dir}/summary")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session's Hadoop settings reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_json(spark: SparkSession, record: dict, path: str) -> None:
+    """Write one JSON record as a small dataset; its _SUCCESS marker means it is complete."""
+    spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def read_json_record(spark: SparkSession, path: str):
+    return json.loads(spark.read.text(path).first()["value"])
 
 
 def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir: str,
@@ -162,37 +177,33 @@ def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir:
                          min_rows: int = 7, concurrency: int = 4) -> list[str]:
     """Fit one tuned forest per symbol with at least ``min_rows`` model rows.
 
-    ``split_rows`` carries is_test and, on training rows, fold. Finished symbols (a summary file
-    exists) are skipped, so a stopped run resumes where it left off; once every symbol is done a
-    manifest lists them and later calls return at once. Returns the symbols done.
+    ``split_rows`` carries is_test and, on training rows, fold. Finished symbols (their summary
+    is complete) are skipped, so a stopped run resumes where it left off; once every symbol is
+    done a manifest lists them and later calls return at once. Returns the symbols done.
     """
-    manifest = f"{models_dir}/symbols.json".replace("file:", "")
-    if os.path.exists(manifest):
-        with open(manifest) as fh:
-            return json.load(fh)
+    manifest = f"{models_dir}/symbols"
+    if path_exists(spark, f"{manifest}/_SUCCESS"):
+        return read_json_record(spark, manifest)["symbols"]
     counts = split_rows.groupBy("symbol").count().where(F.col("count") >= min_rows)
     symbols = sorted(r["symbol"] for r in counts.select("symbol").collect())
     rows = split_rows.join(counts.select("symbol"), "symbol", "left_semi").cache()
 
     def work(symbol: str) -> str:
         out = f"{models_dir}/{symbol}"
-        if not os.path.exists(f"{out}/summary.json".replace("file:", "")):
-            os.makedirs(out.replace("file:", ""), exist_ok=True)
+        if not path_exists(spark, f"{out}/summary/_SUCCESS"):
             _fit_symbol(spark, rows, symbol, grid, out, seed)
         return symbol
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         done = list(pool.map(work, symbols))
     rows.unpersist()
-    os.makedirs(models_dir.replace("file:", ""), exist_ok=True)
-    with open(manifest, "w") as fh:
-        json.dump(done, fh)
+    write_json(spark, {"symbols": done}, manifest)
     return done
 
 
 def _summaries(spark: SparkSession, models_dir: str) -> DataFrame:
     """The per-symbol summary files as one DataFrame."""
-    return spark.read.json(f"{models_dir}/*/summary.json", multiLine=True)
+    return spark.read.json(f"{models_dir}/*/summary")
 
 
 def model_report(spark: SparkSession, models_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Splits, folds, error metrics and forest invariants on small inputs built here."""
 
 import datetime as dt
-import json
 import math
 import os
 import random
@@ -75,13 +74,13 @@ def test_forests_invariants_and_resume(spark):
     imp = M.feature_importances(spark, models).groupBy("symbol").agg(F.sum("importance")).collect()
     assert all(abs(r[1] - 1) < 1e-9 for r in imp)
     # A finished run is not refitted: summaries stay as written.
-    before = open(os.path.join(models, "A", "summary.json")).read()
+    before = M.read_json_record(spark, os.path.join(models, "A", "summary"))
     M.train_symbol_forests(spark, train.unionByName(test), models, grid)
-    assert open(os.path.join(models, "A", "summary.json")).read() == before
+    assert M.read_json_record(spark, os.path.join(models, "A", "summary")) == before
     scored = M.score_per_symbol(test, models, ["A", "B"]).collect()
     lo, hi = rows.agg(F.min("label"), F.max("label")).first()
     assert all(lo - 1e-9 <= r.prediction <= hi + 1e-9 for r in scored)
-    assert json.loads(before)["symbol"] == "A"
+    assert before["symbol"] == "A"
 
 
 def test_chronological_split_leaves_a_gap(spark):
