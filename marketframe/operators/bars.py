@@ -125,19 +125,23 @@ def invalid_price_rows(prices: DataFrame) -> DataFrame:
 
 
 def duplicate_bar_report(prices: DataFrame) -> DataFrame:
-    """(symbol, date) keys loaded more than once, and whether the copies disagree on close."""
+    """(symbol, date) keys loaded more than once, and whether the copies disagree on close.
+
+    Distinct counts are set sizes within one aggregate: each set is bounded by the loads of one
+    bar, and a single pass avoids the row expansion of several distinct aggregates.
+    """
     close = nan_to_null(F.col("close"))
     return (
         with_bar_date(prices)
         .where(F.col("bar_date").isNotNull())
         .groupBy("symbol", F.col("bar_date").alias("date"))
         .agg(
-            F.count_distinct("ingest_seq").alias("n_loads"),
-            F.count_distinct("vendor").alias("n_vendors"),
-            F.count_distinct(close).alias("n_closes"),
+            F.size(F.collect_set("ingest_seq")).cast("bigint").alias("n_loads"),
+            F.size(F.collect_set("vendor")).cast("bigint").alias("n_vendors"),
+            F.size(F.collect_set(close)).cast("bigint").alias("n_closes"),
             F.min(close).alias("min_close"),
             F.max(close).alias("max_close"),
-            F.min_by(F.struct(close.alias("c")), F.col("ingest_seq"))["c"].alias("kept_close"),
+            F.min_by(close, F.col("ingest_seq")).alias("kept_close"),
         )
         .where(F.col("n_loads") >= 2)
     )

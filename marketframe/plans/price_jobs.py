@@ -69,8 +69,8 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 def compute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table of all symbols and write it keyed by (symbol, date)."""
     out = fresh_dir(spark, "features")
-    return write_table(features(spark, data_dir), out,
-                       cluster_by=["symbol"], sort_by=["symbol", "date"])
+    # The window stages already hash-partition by symbol, so only the in-file order is set.
+    return write_table(features(spark, data_dir), out, sort_by=["symbol", "date"])
 
 
 def latest_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
