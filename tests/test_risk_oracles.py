@@ -41,3 +41,26 @@ def test_feature_correlation_examples(spark):
     assert abs(got[("x", "y")] - 1) < 1e-12
     assert abs(got[("x", "z")] + 1) < 1e-12
     assert got[("x", "k")] is None
+
+
+def test_gramian_and_pairwise_correlations_agree(spark, sf001):
+    from marketframe.operators.risk import _pairwise_correlation, feature_correlation
+    from marketframe.plans.price_jobs import features
+    f = features(spark, sf001)
+    fast = {(r.column_a, r.column_b): r.corr
+            for r in feature_correlation(f, J.FEATURE_CORRELATION_COLUMNS).collect()}
+    slow = {(r.column_a, r.column_b): r.corr
+            for r in _pairwise_correlation(f, J.FEATURE_CORRELATION_COLUMNS).collect()}
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        assert (fast[k] is None) == (slow[k] is None), k
+        if fast[k] is not None:
+            assert abs(fast[k] - slow[k]) < 1e-9, k
+
+
+def test_feature_correlation_with_missing_values(spark):
+    from marketframe.operators.risk import feature_correlation
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, None), (3.0, 6.0), (4.0, 8.0)],
+                               "x DOUBLE, y DOUBLE")
+    got = {(r.column_a, r.column_b): r.corr for r in feature_correlation(df, ["x", "y"]).collect()}
+    assert abs(got[("x", "y")] - 1) < 1e-12
