@@ -52,49 +52,71 @@ def with_ema(df: DataFrame, value: str, outputs: Mapping[str, int],
     later = x.isNotNull() & (F.col(nobs) > 1)
     temps = [rn, nobs, prev]
 
-    for i, (name, span) in enumerate(outputs.items()):
+    singles = {name: span for name, span in outputs.items() if span == 1}
+    for name, span in outputs.items():
         if span < 1:
             raise ValueError(f"span must be at least 1, got {span}")
-        if span == 1:
-            df = df.withColumn(name, F.last(x, ignorenulls=True).over(upto))
-            continue
+    for name in singles:
+        df = df.withColumn(name, F.last(x, ignorenulls=True).over(upto))
+    spans = [(i, name, span) for i, (name, span) in enumerate(outputs.items()) if span > 1]
+    if not spans:
+        return df.drop(*temps)
+
+    # Spark column names are case-insensitive, so the temporaries need distinct spellings.
+    keys = ("step", "c", "cum", "b", "loc", "lb", "lloc", "lcum", "carry", "blk")
+    cols = {i: {k: f"__ema{i}_{k}" for k in keys} for i, _, _ in spans}
+    for i, _, _ in spans:
+        temps += list(cols[i].values())
+
+    # Per-row scan coefficients of every span, then their running log sums: one window pass.
+    first = {}
+    for i, _, span in spans:
         alpha = 2.0 / (span + 1.0)
         log_beta = math.log(1.0 - alpha)
-        p = f"__ema{i}_"
-        # Spark column names are case-insensitive, so the temporaries need distinct spellings.
-        cols = {k: p + k for k in ("step", "c", "cum", "b", "loc", "lb", "lloc", "lcum", "carry", "blk")}
-        temps += list(cols.values())
         k = F.exp(gap_plus_one * F.lit(log_beta))
-        df = df.withColumns({
-            cols["step"]: F.when(later, gap_plus_one * F.lit(log_beta) - F.log(k + F.lit(alpha)))
-                        .otherwise(F.lit(0.0)),
-            cols["c"]: F.when(seed, x.cast("double"))
-                        .when(later, F.lit(alpha) * x / (k + F.lit(alpha)))
-                        .otherwise(F.lit(0.0)),
-        })
-        df = df.withColumn(cols["cum"], F.sum(cols["step"]).over(upto))
-        df = df.withColumn(cols["b"], F.floor(-F.col(cols["cum"]) / F.lit(block_width)))
-        wb = Window.partitionBy(*partition_by, cols["b"]).orderBy(order_by)
+        first[cols[i]["step"]] = (
+            F.when(later, gap_plus_one * F.lit(log_beta) - F.log(k + F.lit(alpha)))
+            .otherwise(F.lit(0.0)))
+        first[cols[i]["c"]] = (
+            F.when(seed, x.cast("double"))
+            .when(later, F.lit(alpha) * x / (k + F.lit(alpha)))
+            .otherwise(F.lit(0.0)))
+    df = df.withColumns(first)
+    df = df.withColumns({cols[i]["cum"]: F.sum(cols[i]["step"]).over(upto) for i, _, _ in spans})
+    df = df.withColumns({
+        cols[i]["b"]: F.floor(-F.col(cols[i]["cum"]) / F.lit(block_width)) for i, _, _ in spans})
+
+    # Block-local partial sums: each span has its own blocks, so its own window.
+    for i, _, _ in spans:
+        c = cols[i]
+        wb = Window.partitionBy(*partition_by, c["b"]).orderBy(order_by)
         wb_upto = wb.rowsBetween(_UNBOUNDED, _CURRENT)
         # Block-local log sum, excluding the block's first step (that one only scales the carry).
         df = df.withColumn(
-            cols["blk"], F.sum(cols["step"]).over(wb_upto) - F.first(cols["step"]).over(wb_upto))
+            c["blk"], F.sum(c["step"]).over(wb_upto) - F.first(c["step"]).over(wb_upto))
         df = df.withColumn(
-            cols["loc"],
-            F.sum(F.col(cols["c"]) * F.exp(-F.col(cols["blk"]))).over(wb_upto)
-            * F.exp(F.col(cols["blk"])))
-        df = df.withColumns({
-            cols["lb"]: F.lag(cols["b"]).over(w),
-            cols["lloc"]: F.lag(cols["loc"]).over(w),
-            cols["lcum"]: F.lag(cols["cum"]).over(w),
-        })
-        df = df.withColumn(
-            cols["carry"],
-            F.last(F.when(F.col(cols["lb"]) != F.col(cols["b"]),
-                          F.struct(F.col(cols["lloc"]).alias("v"), F.col(cols["lcum"]).alias("L"))),
-                   ignorenulls=True).over(upto))
-        carried = F.exp(F.col(cols["cum"]) - F.col(cols["carry"])["L"]) * F.col(cols["carry"])["v"]
-        df = df.withColumn(
-            name, F.when(F.col(nobs) > 0, F.col(cols["loc"]) + F.coalesce(carried, F.lit(0.0))))
+            c["loc"],
+            F.sum(F.col(c["c"]) * F.exp(-F.col(c["blk"]))).over(wb_upto) * F.exp(F.col(c["blk"])))
+
+    # Carry each block's closing partial sum into the next block: two passes for all spans.
+    lags = {}
+    for i, _, _ in spans:
+        c = cols[i]
+        lags[c["lb"]] = F.lag(c["b"]).over(w)
+        lags[c["lloc"]] = F.lag(c["loc"]).over(w)
+        lags[c["lcum"]] = F.lag(c["cum"]).over(w)
+    df = df.withColumns(lags)
+    df = df.withColumns({
+        cols[i]["carry"]: F.last(
+            F.when(F.col(cols[i]["lb"]) != F.col(cols[i]["b"]),
+                   F.struct(F.col(cols[i]["lloc"]).alias("v"), F.col(cols[i]["lcum"]).alias("L"))),
+            ignorenulls=True).over(upto)
+        for i, _, _ in spans})
+    results = {}
+    for i, name, _ in spans:
+        c = cols[i]
+        carried = F.exp(F.col(c["cum"]) - F.col(c["carry"])["L"]) * F.col(c["carry"])["v"]
+        results[name] = F.when(F.col(nobs) > 0, F.col(c["loc"]) + F.coalesce(carried, F.lit(0.0)))
+    df = df.withColumns(results)
 
     return df.drop(*temps)

@@ -6,7 +6,6 @@ import os
 import random
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import modeling as M
