@@ -44,8 +44,10 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
-def _stage(batch: DataFrame, batch_id: int, staged_path: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
+def _stage(batch: DataFrame, batch_id: int, staged_path: str, key: str) -> None:
+    """Write a micro-batch under its batch id, partitioned by the key later reads filter on."""
+    (batch.write.mode("overwrite").partitionBy(key)
+     .parquet(f"{staged_path}/batch_id={batch_id}"))
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -65,11 +67,13 @@ def feature_updates_handler(spark: SparkSession, staged: str, features_path: str
     """foreachBatch handler keeping a features table current with arriving price rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage(batch, batch_id, staged)
-        touched = batch.select(symbol_bucket(F.col("symbol")).alias("bucket")).distinct()
-        prices = spark.read.parquet(staged).drop("batch_id")
-        prices = prices.withColumn("bucket", symbol_bucket(F.col("symbol"))).join(
-            F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+        _stage(batch.withColumn("bucket", symbol_bucket(F.col("symbol"))), batch_id, staged,
+               "bucket")
+        touched = [r["bucket"] for r in batch.select(
+            symbol_bucket(F.col("symbol")).alias("bucket")).distinct().collect()]
+        # Only the touched buckets' staged files are read (partition pruning on bucket).
+        prices = (spark.read.parquet(staged).where(F.col("bucket").isin(touched))
+                  .drop("batch_id", "bucket"))
         feats = I.compute_features(B.rebuild_daily_bars(prices))
         _overwrite_partitions(feats.withColumn("bucket", symbol_bucket(F.col("symbol"))),
                               features_path, "bucket")
@@ -83,10 +87,10 @@ def ingest_handler(spark: SparkSession, staged: str, history: DataFrame, landed_
     history_max = ingest.history_max_seq(history).cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage(batch, batch_id, staged)
-        runs = batch.select("run_id").distinct()
-        responses = spark.read.parquet(staged).drop("batch_id").join(
-            F.broadcast(runs), "run_id", "left_semi")
+        _stage(batch, batch_id, staged, "run_id")
+        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        responses = (spark.read.parquet(staged).where(F.col("run_id").isin(runs))
+                     .drop("batch_id"))
         # A retried batch may stage a response twice; one copy per response id is kept.
         responses = responses.dropDuplicates(["response_id"])
         _overwrite_partitions(ingest.landing_rows(responses, history_max), landed_path, "run_id")
@@ -105,11 +109,11 @@ def headline_requests_handler(spark: SparkSession, staged: str, requests_path: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage(batch, batch_id, staged)
-        days = batch.select(F.to_date("published_at").alias("day")).distinct()
-        headlines = spark.read.parquet(staged).drop("batch_id")
-        affected = headlines.withColumn("day", F.to_date("published_at")).join(
-            F.broadcast(days), "day", "left_semi").drop("day")
+        _stage(batch.withColumn("day", F.to_date("published_at")), batch_id, staged, "day")
+        days = [r["day"] for r in batch.select(
+            F.to_date("published_at").alias("day")).distinct().collect()]
+        affected = (spark.read.parquet(staged).where(F.col("day").isin(days))
+                    .drop("batch_id", "day"))
         fresh = SN.sentiment_requests(affected)
         before = _read_or_none(spark, requests_path)
         if before is not None:
