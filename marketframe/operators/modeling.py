@@ -174,7 +174,7 @@ def read_json_record(spark: SparkSession, path: str):
 
 def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir: str,
                          grid: Sequence[Candidate] = FULL_GRID, seed: int = 42,
-                         min_rows: int = 7, concurrency: int = 4) -> list[str]:
+                         min_rows: int = 7, concurrency: int = 8) -> list[str]:
     """Fit one tuned forest per symbol with at least ``min_rows`` model rows.
 
     ``split_rows`` carries is_test and, on training rows, fold. Finished symbols (their summary
