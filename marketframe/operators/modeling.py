@@ -124,7 +124,7 @@ def _fit_symbol(spark: SparkSession, rows: DataFrame, symbol: str, grid: Sequenc
     test = data.where(F.col("is_test"))
     candidates = _distinct_candidates(grid)
     base = RandomForestRegressor(labelCol="label", featuresCol="features",
-                                 featureSubsetStrategy="all", seed=seed, maxMemoryInMB=1024,
+                                 featureSubsetStrategy="all", seed=seed, maxMemoryInMB=256,
                                  cacheNodeIds=True)
     maps = []
     for c in candidates:
