@@ -246,22 +246,30 @@ def load_model(models_dir: str, symbol: str) -> PipelineModel:
     return PipelineModel.load(f"{models_dir}/{symbol}/model")
 
 
-def score_per_symbol(rows: DataFrame, models_dir: str, symbols: Sequence[str]) -> DataFrame:
-    """Apply each symbol's saved model to its rows; one small transform per modelled symbol.
+def score_per_symbol(rows: DataFrame, models_dir: str, symbols: Sequence[str], out_dir: str,
+                     concurrency: int = 8) -> DataFrame:
+    """Apply each symbol's saved model to its rows and return all scored rows.
 
-    The rows are materialised once (checkpoint) so the per-symbol transforms do not each
-    recompute their lineage.
+    The rows are materialised once (checkpoint), each symbol's scores are written as their own
+    small table under ``out_dir``, and the result is read back as one table. Plans stay small
+    however many symbols there are, and a symbol already written is not scored again.
     """
-    if rows.sparkSession.sparkContext.getCheckpointDir():
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir():
         rows = rows.checkpoint()
-    parts = []
-    for s in symbols:
-        model = load_model(models_dir, s)
-        parts.append(model.transform(rows.where(F.col("symbol") == s)).drop("features"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def work(item):
+        i, symbol = item
+        target = f"{out_dir}/part-{i:06d}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            model = load_model(models_dir, symbol)
+            (model.transform(rows.where(F.col("symbol") == symbol)).drop("features")
+             .write.mode("overwrite").parquet(target))
+        return target
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(work, enumerate(symbols)))
+    return spark.read.parquet(f"{out_dir}/part-*")
 
 
 def pooled_rows(features: DataFrame, forward: DataFrame) -> DataFrame:

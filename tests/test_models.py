@@ -76,7 +76,7 @@ def test_forests_invariants_and_resume(spark):
     before = M.read_json_record(spark, os.path.join(models, "A", "summary"))
     M.train_symbol_forests(spark, train.unionByName(test), models, grid)
     assert M.read_json_record(spark, os.path.join(models, "A", "summary")) == before
-    scored = M.score_per_symbol(test, models, ["A", "B"]).collect()
+    scored = M.score_per_symbol(test, models, ["A", "B"], tempfile.mkdtemp(prefix="scores-")).collect()
     lo, hi = rows.agg(F.min("label"), F.max("label")).first()
     assert all(lo - 1e-9 <= r.prediction <= hi + 1e-9 for r in scored)
     assert before["symbol"] == "A"
