@@ -39,7 +39,7 @@ class Candidate:
 
 MLLIB_MAX_DEPTH = 30
 
-# The tuning grid of the original signal job: trees x depth x leaf (MLlib has no minimum split
+# The full tuning grid of the signal job: trees x depth x leaf (MLlib has no minimum split
 # size, so that axis is dropped; unlimited depth becomes MLlib's largest, 30, which equals the
 # depth-30 candidates and is evaluated once).
 FULL_GRID = [Candidate(t, d, leaf) for t, d, leaf in
