@@ -67,7 +67,14 @@ def feature_updates_handler(spark: SparkSession, staged: str, features_path: str
     """foreachBatch handler keeping a features table current with arriving price rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage(batch.withColumn("bucket", symbol_bucket(F.col("symbol"))), batch_id, staged,
+        # Stage only each key's first-loaded row of the batch: the rule is a minimum, so the
+        # minimum over staged batch minima equals the minimum over all rows, and repeated
+        # loads and bad dates never reach the state.
+        firsts = B.rebuild_daily_bars(batch).select(
+            "symbol", F.date_format("date", "yyyy-MM-dd").alias("date"),
+            *B.PRICE_FIELDS, F.col("volume").cast("double").alias("volume"), "vendor",
+            "ingest_seq")
+        _stage(firsts.withColumn("bucket", symbol_bucket(F.col("symbol"))), batch_id, staged,
                "bucket")
         touched = [r["bucket"] for r in batch.select(
             symbol_bucket(F.col("symbol")).alias("bucket")).distinct().collect()]
