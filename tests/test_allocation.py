@@ -74,3 +74,29 @@ def test_spark_job_on_snapshots(spark):
     got = {(r.portfolio_id, r.symbol): (r.weight, r.sharpe, r.converged) for r in out.collect()}
     assert abs(got[("P", "A")][0] - 2 / 3) < 1e-6 and abs(got[("P", "B")][1] - 0.353553) < 1e-6
     assert abs(got[("Q", "B")][0] - 1) < 1e-6 and got[("Q", "A")][2]
+
+
+def test_allocation_laws_on_the_tables(spark, sf001):
+    from pyspark.sql import functions as F
+    from marketframe.plans import risk_jobs as R
+    for job, cap in ((R.max_sharpe_weights, None), (R.capped_max_sharpe_weights, 0.25)):
+        w = job(spark, sf001).cache()
+        sums = w.where("converged").groupBy("portfolio_id", "as_of").agg(
+            F.sum("weight").alias("s"), F.min("weight").alias("lo"), F.max("weight").alias("hi"),
+            F.countDistinct("sharpe").alias("k")).collect()
+        assert sums, "some snapshot converges"
+        for r in sums:
+            assert abs(r.s - 1) < 1e-9 and r.lo >= -1e-12 and r.k == 1
+            assert r.hi <= (cap if cap is not None else 1) + 1e-9
+        assert w.where(~F.col("converged") & F.col("weight").isNotNull()).count() == 0
+
+
+def test_allocate_portfolios_reports_concentration(spark, sf001):
+    from pyspark.sql import functions as F
+    from marketframe.plans import risk_jobs as R
+    out = R.allocate_portfolios(spark, sf001)
+    check = out.where("converged").groupBy("portfolio_id", "as_of").agg(
+        F.sum(F.col("weight") * F.col("weight")).alias("h"), F.first("hhi").alias("hhi")).collect()
+    assert check
+    assert all(abs(r.h - r.hhi) < 1e-12 for r in check)
+    assert out.where(~F.col("converged") & F.col("hhi").isNotNull()).count() == 0
