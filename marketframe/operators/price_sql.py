@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the price-table jobs, used to test them.
 
 Each constant states a job's result over the raw tables registered as views under their names,
-independently of the DataFrame code. The exponential averages are recursive and have no entry.
+independently of the DataFrame code. Exponential averages are stated as a recursive walk along
+each symbol's bars, one step per bar, which is the definition the window scan must reproduce.
 """
 
 # A bar date is valid when its trimmed text is YYYY-MM-DD and names a real day.
@@ -159,3 +160,139 @@ SELECT n.symbol, n.n_new_rows, n.earliest_date,
        coalesce(c.n_changed_bars, 0) AS n_changed_bars, c.first_changed_date
 FROM new_rows n LEFT JOIN changed c USING (symbol)
 """
+
+
+def _ema_step(prev: str, gap: str, x: str, span: int) -> str:
+    """One exponential-average step in SQL, with the missing-value rule of the indicator."""
+    a = 2.0 / (span + 1)
+    k = f"pow({1 - a!r}, {gap} + 1)"
+    return (f"CASE WHEN {x} IS NULL THEN {prev} WHEN {prev} IS NULL THEN {x} "
+            f"ELSE ({k} * {prev} + {a!r} * {x}) / ({k} + {a!r}) END")
+
+
+# Exponential averages as a recursive walk along each symbol's bars (one step per bar).
+_EMA_WALK_SQL = f"""
+WITH RECURSIVE b AS (
+  SELECT symbol, date, close, row_number() OVER ({_W}) AS rn FROM ({REBUILD_DAILY_BARS_SQL})
+),
+r AS (
+  SELECT symbol, rn, date, close, close AS e20, close AS e12, close AS e26,
+         close - close AS macd, close - close AS sig, 0 AS g
+  FROM b WHERE rn = 1
+  UNION ALL
+  SELECT b.symbol, b.rn, b.date, b.close,
+         {_ema_step('r.e20', 'r.g', 'b.close', 20)},
+         {_ema_step('r.e12', 'r.g', 'b.close', 12)},
+         {_ema_step('r.e26', 'r.g', 'b.close', 26)},
+         {_ema_step('r.e12', 'r.g', 'b.close', 12)} - {_ema_step('r.e26', 'r.g', 'b.close', 26)},
+         {_ema_step('r.sig', '0', '((' + _ema_step('r.e12', 'r.g', 'b.close', 12) + ') - ('
+                    + _ema_step('r.e26', 'r.g', 'b.close', 26) + '))', 9)},
+         CASE WHEN b.close IS NULL AND r.e20 IS NOT NULL THEN r.g + 1 ELSE 0 END
+  FROM r JOIN b ON b.symbol = r.symbol AND b.rn = r.rn + 1
+)
+"""
+
+EMA_20_SQL = _EMA_WALK_SQL + "SELECT symbol, date, close, e20 AS ema_20 FROM r"
+
+MACD_SQL = _EMA_WALK_SQL + "SELECT symbol, date, close, macd, sig AS macd_signal FROM r"
+
+
+def _walk(name: str, source: str, column: str, span: int) -> str:
+    """A recursive CTE ``name(symbol, rn, e)``: the exponential average of ``column``."""
+    step = _ema_step("w.e", "w.g", f"s.{column}", span)
+    return f"""{name} AS (
+  SELECT symbol, rn, {column} AS e, 0 AS g FROM {source} WHERE rn = 1
+  UNION ALL
+  SELECT s.symbol, s.rn, {step},
+         CASE WHEN s.{column} IS NULL AND w.e IS NOT NULL THEN w.g + 1 ELSE 0 END
+  FROM {name} w JOIN {source} s ON s.symbol = w.symbol AND s.rn = w.rn + 1
+)"""
+
+
+def _full(agg: str, column: str, n: int) -> str:
+    frame = f"({_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({column}) OVER {frame} = {n} THEN {agg}({column}) OVER {frame} END"
+
+
+_STAGE_ONE_CTES = f"""
+bars AS (SELECT *, row_number() OVER ({_W}) AS rn FROM ({REBUILD_DAILY_BARS_SQL})),
+{_walk('w20', 'bars', 'close', 20)},
+s1 AS (
+  SELECT b.symbol, b.date, b.open, b.high, b.low, b.close, b.volume,
+         b.close / NULLIF(lag(b.close) OVER ({_W}), 0) - 1 AS return,
+         {_full('avg', 'close', 20)} AS sma_20,
+         w20.e AS ema_20,
+         {_full('stddev_samp', 'close', 20)} AS volatility
+  FROM bars b JOIN w20 USING (symbol, rn)
+),
+p1 AS (
+  SELECT * FROM s1
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume IS NOT NULL AND return IS NOT NULL AND sma_20 IS NOT NULL
+    AND ema_20 IS NOT NULL AND volatility IS NOT NULL
+)"""
+
+PREPROCESS_BARS_SQL = f"WITH RECURSIVE {_STAGE_ONE_CTES}\nSELECT * FROM p1"
+
+_FEATURE_CTES = f"""{_STAGE_ONE_CTES},
+p1n AS (SELECT *, row_number() OVER ({_W}) AS rn FROM p1),
+{_walk('w12', 'p1n', 'close', 12)},
+{_walk('w26', 'p1n', 'close', 26)},
+m AS (
+  SELECT p.*, w12.e - w26.e AS macd
+  FROM p1n p JOIN w12 USING (symbol, rn) JOIN w26 USING (symbol, rn)
+),
+{_walk('w9', 'm', 'macd', 9)},
+d AS (
+  SELECT m.*, w9.e AS macd_signal,
+         coalesce(greatest(m.close - lag(m.close) OVER ({_W}), 0), 0) AS up,
+         coalesce(greatest(lag(m.close) OVER ({_W}) - m.close, 0), 0) AS down
+  FROM m JOIN w9 USING (symbol, rn)
+),
+s2 AS (
+  SELECT symbol, date, open, high, low, close, volume, return, sma_20, ema_20, volatility,
+         {_full('avg', 'close', 50)} AS sma_50,
+         CASE WHEN count(*) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14
+              THEN avg(up) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS gain,
+         CASE WHEN count(*) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14
+              THEN avg(down) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS loss,
+         macd, macd_signal
+  FROM d
+),
+features AS (
+  SELECT symbol, date, open, high, low, close, volume, return, sma_20, ema_20, volatility,
+         sma_50, 100 * gain / NULLIF(gain + loss, 0) AS rsi, macd, macd_signal
+  FROM s2
+  WHERE sma_50 IS NOT NULL AND gain IS NOT NULL AND gain + loss <> 0
+    AND macd IS NOT NULL AND macd_signal IS NOT NULL
+)"""
+
+COMPUTE_FEATURES_SQL = f"WITH RECURSIVE {_FEATURE_CTES}\nSELECT * FROM features"
+
+LATEST_FEATURE_ROWS_SQL = f"""WITH RECURSIVE {_FEATURE_CTES}
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM features
+) WHERE rk = 1"""
+
+SYMBOL_SNAPSHOT_SQL = f"""WITH RECURSIVE {_STAGE_ONE_CTES}
+SELECT symbol, date, close, return, sma_20, volatility FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM p1
+) WHERE rk = 1"""
+
+TRAINING_FRAME_SQL = f"""WITH RECURSIVE {_FEATURE_CTES}
+SELECT symbol, date, sma_20, ema_20, volatility, sma_50, rsi, macd, macd_signal,
+       close AS label
+FROM features"""
+
+FORWARD_RETURN_LABEL_SQL = f"""WITH RECURSIVE {_FEATURE_CTES},
+ahead AS (SELECT symbol, date, lead(close, 1) OVER ({_W}) AS nxt FROM bars)
+SELECT f.symbol, f.date, f.close, a.nxt / NULLIF(f.close, 0) - 1 AS forward_return
+FROM features f JOIN ahead a USING (symbol, date)"""
+
+SMA_FORECAST_ERRORS_SQL = f"""WITH RECURSIVE {_FEATURE_CTES}
+SELECT symbol, count(*) AS n, avg((close - sma_20) * (close - sma_20)) AS mse,
+       avg(abs(close - sma_20)) AS mae,
+       CASE WHEN var_pop(close) * count(*) > 0
+            THEN 1 - sum((close - sma_20) * (close - sma_20)) / (var_pop(close) * count(*))
+            WHEN sum((close - sma_20) * (close - sma_20)) = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM features GROUP BY symbol"""
