@@ -267,6 +267,9 @@ features AS (
     AND macd IS NOT NULL AND macd_signal IS NOT NULL
 )"""
 
+# The feature pipeline as CTEs ending in ``features``, for statements built on top of it.
+FEATURE_CTES = _FEATURE_CTES
+
 COMPUTE_FEATURES_SQL = f"WITH RECURSIVE {_FEATURE_CTES}\nSELECT * FROM features"
 
 LATEST_FEATURE_ROWS_SQL = f"""WITH RECURSIVE {_FEATURE_CTES}

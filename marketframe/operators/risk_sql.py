@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the correlation and return-series jobs, used to test them."""
 
 from marketframe.operators.portfolio_sql import CURRENT_HOLDINGS_SQL, POSITIONS_SQL
-from marketframe.operators.price_sql import DAILY_RETURNS_SQL, REBUILD_DAILY_BARS_SQL
+from marketframe.operators.price_sql import (DAILY_RETURNS_SQL, FEATURE_CTES,
+                                             REBUILD_DAILY_BARS_SQL)
 
 _CORR = """CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
   THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"""
@@ -96,3 +97,13 @@ SELECT p.portfolio_id, p.as_of, p.symbol_a, p.symbol_b, nd.n_dates,
 FROM pairs p JOIN nd USING (portfolio_id, as_of)
 LEFT JOIN stats s USING (portfolio_id, as_of, symbol_a, symbol_b)
 """
+
+_FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "return", "sma_20", "ema_20",
+                    "volatility", "sma_50", "rsi", "macd", "macd_signal"]
+
+FEATURE_CORRELATION_SQL = f"""WITH RECURSIVE {FEATURE_CTES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+    + _CORR.format(y=f"CAST({b} AS DOUBLE)", x=f"CAST({a} AS DOUBLE)")
+    + " AS corr FROM features"
+    for a in _FEATURE_COLUMNS for b in _FEATURE_COLUMNS)

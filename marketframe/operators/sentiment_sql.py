@@ -54,11 +54,13 @@ g AS (
          string_agg(text, chr(10) ORDER BY first_seen, text) AS headlines_text
   FROM t GROUP BY ALL
 )
-SELECT symbol, day, n_headlines, headlines_text,
-       to_json({'model': 'gpt-3.5-turbo', 'messages': [
-         {'role': 'system', 'content': 'You are a financial analyst.'},
-         {'role': 'user', 'content': 'Analyze the following news headlines and provide a market sentiment summary:' || chr(10) || headlines_text}]}) AS request
-FROM g
+SELECT symbol, day, n_headlines, headlines_text, request, sha256(request) AS request_key
+FROM (
+  SELECT *, CAST(to_json({'model': 'gpt-3.5-turbo', 'messages': [
+           {'role': 'system', 'content': 'You are a financial analyst.'},
+           {'role': 'user', 'content': 'Analyze the following news headlines and provide a market sentiment summary:' || chr(10) || headlines_text}]}) AS VARCHAR) AS request
+  FROM g
+)
 """
 
 ADJUST_WEIGHTS_SQL = f"""

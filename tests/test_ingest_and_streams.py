@@ -122,3 +122,12 @@ def test_headline_stream_matches_batch_after_restart(spark, sf001):
     source = stream_jobs.table_stream(spark, src, "headlines", tables.HEADLINES_DDL, 1)
     got = stream_jobs.run_headline_requests(spark, source, f"{work}/job")
     assert _rows(got) == _rows(sentiment_jobs.sentiment_requests(spark, sf001))
+
+
+def test_stream_jobs_match_reference_sql(spark, sf001):
+    from compare import assert_same_rows
+    from marketframe.operators import price_sql, sentiment_sql
+    assert_same_rows(stream_jobs.stream_feature_updates(spark, sf001), sf001,
+                     price_sql.COMPUTE_FEATURES_SQL, rel_tol=1e-9, abs_tol=1e-7)
+    assert_same_rows(stream_jobs.stream_headline_requests(spark, sf001), sf001,
+                     sentiment_sql.SENTIMENT_REQUESTS_SQL)

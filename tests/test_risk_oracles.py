@@ -11,6 +11,7 @@ CASES = [
     (J.top_correlated_pairs, S.TOP_CORRELATED_PAIRS_SQL),
     (J.portfolio_daily_returns, S.PORTFOLIO_DAILY_RETURNS_SQL),
     (J.return_moments, S.RETURN_MOMENTS_SQL),
+    (J.feature_correlation, S.FEATURE_CORRELATION_SQL),
 ]
 
 

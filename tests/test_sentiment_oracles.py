@@ -10,7 +10,7 @@ from marketframe.plans import sentiment_jobs as J
 CASES = [
     (J.extract_sentiment, S.EXTRACT_SENTIMENT_SQL),
     (J.sentiment_direction, S.SENTIMENT_DIRECTION_SQL),
-    (lambda spark, d: J.sentiment_requests(spark, d).drop("request_key"), S.SENTIMENT_REQUESTS_SQL),
+    (J.sentiment_requests, S.SENTIMENT_REQUESTS_SQL),
     (J.adjust_weights, S.ADJUST_WEIGHTS_SQL),
 ]
 
