@@ -7,11 +7,10 @@ shared file system; only a local session may fall back to a fresh private folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_DIR_KEY = "spark.checkpoint.dir"
 
@@ -61,11 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    What is built on the result starts from the files, also after executors are lost.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
