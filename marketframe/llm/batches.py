@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 SLICE_BYTES = 4 << 20
-CACHED_CHUNKS = 1 << 18
+CACHED_CHUNKS = 1 << 19
 #: A space with white space on both sides: there a text can't be cut before every space.
 INNER_SPACE = regex.compile(r"\s \s")
 CHUNKS = regex.compile(r"\s*\S+|\s+")
@@ -74,16 +77,63 @@ class ChunkCache(dict):
         self.update(zip(missing, self.compute(missing), strict=True))
 
 
+#: How byte-level BPE vocabularies of this family cut a text into words.
+WORD_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_symbols() -> dict[str, int]:
+    """The printable character that stands for each byte in vocabulary files."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def _chunk_encoder(vocabulary: bytes):
+    """A function from texts to their ids.
+
+    A plain byte-level vocabulary is also a table of byte strings by rank, which tiktoken encodes to
+    the same ids in a third of the time; only texts with a special token's string need the file.
+    """
+    tokenizer, parsed = Tokenizer.from_buffer(vocabulary), json.loads(vocabulary)
+
+    def by_file(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]:
+        return by_file
+    special = [token["content"] for token in parsed["added_tokens"]]
+    symbols = byte_symbols()
+    ranks = {bytes(symbols[c] for c in piece): rank
+             for piece, rank in parsed["model"]["vocab"].items() if piece not in special}
+    quick = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def by_rank(texts: list[str]) -> list[list[int]]:
+        joined = "\n".join(texts)
+        if any(content in joined for content in special):
+            return by_file(texts)
+        return list(map(quick.encode_ordinary, texts))
+
+    return lambda texts: [ids for at in range(0, len(texts), 1000) for ids in by_rank(texts[at:at + 1000])]
+
+
 @lru_cache(maxsize=2)
 def id_cache(vocabulary: bytes) -> ChunkCache:
     """Token ids by chunk, as little-endian unsigned 32-bit integers, of a vocabulary file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
-    tokenizer = Tokenizer.from_buffer(vocabulary)
+    encode = _chunk_encoder(vocabulary)
+
+    def packed(texts: list[str]) -> dict[str, bytes]:
+        return {text: array("I", ids).tobytes() for text, ids in zip(texts, encode(texts), strict=True)}
 
     def compute(chunks: list[str | tuple[str]]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(list(map(chunk_text, chunks)),
-                                            add_special_tokens=False)
-        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
+        # A word ends before a comma or full stop, so both are encoded once, not in every pair.
+        parts = []
+        for text in map(chunk_text, chunks):
+            word = text.rstrip(",.")
+            parts.append((word, text[len(word):]) if word[-1:].isalpha() else (text, ""))
+        ids = packed(list({part for pair in parts for part in pair}))
+        return [ids[word] + ids[end] for word, end in parts]
 
     return ChunkCache(compute)
 

@@ -15,21 +15,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from marketframe.llm.batches import ChunkCache, chunk_text, cut_text, slices
+from marketframe.llm.batches import (WORD_PATTERN, ChunkCache, byte_symbols, chunk_text, cut_text,
+                                     slices)
 
-#: How byte-level BPE vocabularies of this family cut a text into words.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORDS = regex.compile(WORD_PATTERN)
 NO_PAIR = np.iinfo(np.int32).max
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in vocabulary files."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class RankMerger:
     """The merge table of a vocabulary file, applied to many words at a time."""
 

@@ -146,5 +146,6 @@ def read_token_files(files: DataFrame, key: str = "doc_id") -> DataFrame:
                              pa.array(list(read_frames(file, entries, part)), pa.binary())],
                             names=[key, "start", "ids"])
 
-    return (files.select("file", "start").repartitionByRange("start")
+    # The list of files is tiny, their content isn't: every file gets a task.
+    return (files.select("file", "start").repartitionByRange(max(1, files.count()), "start")
             .mapInArrow(read, f"`{key}` {kind}, start long, ids binary"))
