@@ -1,26 +1,10 @@
-"""Model rows, reproducible splits, forecast errors and random-forest training with MLlib.
-
-Everything up to the fit is plain DataFrame work over all symbols at once: the label, a
-seeded hash split per symbol, cross-validation folds, and error metrics as grouped aggregates.
-Per-symbol forests are MLlib fits, one tuning job per symbol, run a few at a time from a thread
-pool; each finished symbol's model and scores are written at once, so a restarted run skips it.
-A pooled forest over all symbols is the path that scales with the number of symbols.
-"""
+"""Model rows, reproducible splits and forecast errors, for all symbols at once."""
 
 from __future__ import annotations
 
-import itertools
-import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.indicators import MODEL_FEATURES
@@ -28,24 +12,6 @@ from marketframe.operators.indicators import MODEL_FEATURES
 N_FOLDS = 5
 
 
-@dataclass(frozen=True, order=True)
-class Candidate:
-    """One forest setting; ``max_depth`` None means unlimited (the learner's largest depth)."""
-    num_trees: int
-    max_depth: int | None
-    min_leaf: int
-    min_split: int | None = None
-
-
-MLLIB_MAX_DEPTH = 30
-
-# The full tuning grid of the signal job: trees x depth x leaf (MLlib has no minimum split
-# size, so that axis is dropped; unlimited depth becomes MLlib's largest, 30, which equals the
-# depth-30 candidates and is evaluated once).
-FULL_GRID = [Candidate(t, d, leaf) for t, d, leaf in
-             itertools.product([100, 200, 300], [10, 20, 30], [1, 2, 4])]
-
-
 def training_frame(features: DataFrame) -> DataFrame:
     """Model rows: the seven indicator features and the same-day close as label."""
     return features.select("symbol", "date", *MODEL_FEATURES, F.col("close").alias("label"))
@@ -101,177 +67,6 @@ def cv_folds(train_rows: DataFrame, seed: int = 42, n_folds: int = N_FOLDS) -> D
         "fold", ((F.row_number().over(order) - 1) % n_folds).cast("int"))
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
-
-
-def _distinct_candidates(grid: Sequence[Candidate]) -> list[Candidate]:
-    seen, out = set(), []
-    for c in sorted(grid, key=lambda c: (c.num_trees, c.max_depth or MLLIB_MAX_DEPTH, c.min_leaf,
-                                         c.min_split or 0)):
-        key = (c.num_trees, c.max_depth or MLLIB_MAX_DEPTH, c.min_leaf)
-        if key not in seen:
-            seen.add(key)
-            out.append(c)
-    return out
-
-
-def _fit_symbol(spark: SparkSession, rows: DataFrame, symbol: str, grid: Sequence[Candidate],
-                out_dir: str, seed: int) -> None:
-    """Tune, refit and score one symbol; write its model and a JSON summary under out_dir."""
-    data = _assembler().transform(rows.where(F.col("symbol") == symbol)).cache()
-    train = data.where(~F.col("is_test"))
-    test = data.where(F.col("is_test"))
-    candidates = _distinct_candidates(grid)
-    base = RandomForestRegressor(labelCol="label", featuresCol="features",
-                                 featureSubsetStrategy="all", seed=seed, maxMemoryInMB=256,
-                                 cacheNodeIds=True)
-    maps = []
-    for c in candidates:
-        maps.append({base.numTrees: c.num_trees, base.maxDepth: c.max_depth or MLLIB_MAX_DEPTH,
-                     base.minInstancesPerNode: c.min_leaf})
-    cv = CrossValidator(estimator=base, estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(metricName="mse"), foldCol="fold",
-                        numFolds=N_FOLDS, parallelism=2, seed=seed)
-    cv_model = cv.fit(train)
-    scores = list(cv_model.avgMetrics)
-    best = min(range(len(candidates)), key=lambda i: (scores[i], i))
-    model: RandomForestRegressionModel = cv_model.bestModel
-    pipeline = PipelineModel(stages=[_assembler(), model])
-    pipeline.write().overwrite().save(f"{out_dir}/model")
-    metrics = regression_errors(model.transform(test)).collect()
-    m = metrics[0] if metrics else None
-    summary = {
-        "symbol": symbol,
-        "n_train": train.count(), "n_test": test.count(),
-        "best": best,
-        "candidates": [[c.num_trees, c.max_depth, c.min_leaf, c.min_split] for c in candidates],
-        "cv_mse": scores,
-        "mse": m["mse"] if m else None, "mae": m["mae"] if m else None,
-        "r2": m["r2"] if m else None,
-        "importances": [float(v) for v in model.featureImportances.toArray()],
-    }
-    data.unpersist()
-    write_json(spark, summary, f"{out_dir}/summary")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session's Hadoop settings reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def write_json(spark: SparkSession, record: dict, path: str) -> None:
-    """Write one JSON record as a small dataset; its _SUCCESS marker means it is complete."""
-    spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1) \
-        .write.mode("overwrite").text(path)
-
-
-def read_json_record(spark: SparkSession, path: str):
-    return json.loads(spark.read.text(path).first()["value"])
-
-
-def train_symbol_forests(spark: SparkSession, split_rows: DataFrame, models_dir: str,
-                         grid: Sequence[Candidate] = FULL_GRID, seed: int = 42,
-                         min_rows: int = 7, concurrency: int = 8) -> list[str]:
-    """Fit one tuned forest per symbol with at least ``min_rows`` model rows.
-
-    ``split_rows`` carries is_test and, on training rows, fold. Finished symbols (their summary
-    is complete) are skipped, so a stopped run resumes where it left off; once every symbol is
-    done a manifest lists them and later calls return at once. Returns the symbols done.
-    """
-    manifest = f"{models_dir}/symbols"
-    if path_exists(spark, f"{manifest}/_SUCCESS"):
-        return read_json_record(spark, manifest)["symbols"]
-    counts = split_rows.groupBy("symbol").count().where(F.col("count") >= min_rows)
-    symbols = sorted(r["symbol"] for r in counts.select("symbol").collect())
-    rows = split_rows.join(counts.select("symbol"), "symbol", "left_semi").cache()
-
-    def work(symbol: str) -> str:
-        out = f"{models_dir}/{symbol}"
-        if not path_exists(spark, f"{out}/summary/_SUCCESS"):
-            _fit_symbol(spark, rows, symbol, grid, out, seed)
-        return symbol
-
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        done = list(pool.map(work, symbols))
-    rows.unpersist()
-    write_json(spark, {"symbols": done}, manifest)
-    return done
-
-
-def _summaries(spark: SparkSession, models_dir: str) -> DataFrame:
-    """The per-symbol summary files as one DataFrame."""
-    return spark.read.json(f"{models_dir}/*/summary")
-
-
-def model_report(spark: SparkSession, models_dir: str) -> DataFrame:
-    """One row per symbol: sizes, chosen parameters, cv_mse and test errors."""
-    s = _summaries(spark, models_dir)
-    best = F.element_at("candidates", (F.col("best") + 1).cast("int"))
-    return s.select(
-        "symbol", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
-        best[0].cast("int").alias("num_trees"), best[1].cast("int").alias("max_depth"),
-        best[2].cast("int").alias("min_leaf"), best[3].cast("int").alias("min_split"),
-        F.element_at("cv_mse", (F.col("best") + 1).cast("int")).alias("cv_mse"),
-        "mse", "mae", "r2")
-
-
-def grid_scores(spark: SparkSession, models_dir: str) -> DataFrame:
-    """Every evaluated candidate per symbol with its mean fold MSE, the chosen one marked."""
-    s = _summaries(spark, models_dir)
-    e = s.select("symbol", "best", F.posexplode(F.arrays_zip("candidates", "cv_mse")))
-    return e.select(
-        "symbol",
-        F.col("col.candidates")[0].cast("int").alias("num_trees"),
-        F.col("col.candidates")[1].cast("int").alias("max_depth"),
-        F.col("col.candidates")[2].cast("int").alias("min_leaf"),
-        F.col("col.candidates")[3].cast("int").alias("min_split"),
-        F.col("col.cv_mse").alias("cv_mse"),
-        (F.col("pos") == F.col("best")).alias("is_best"))
-
-
-def feature_importances(spark: SparkSession, models_dir: str) -> DataFrame:
-    """Impurity-based importance of each feature in each symbol's chosen forest."""
-    s = _summaries(spark, models_dir)
-    names = F.array(*[F.lit(n) for n in MODEL_FEATURES])
-    return s.select("symbol", F.explode(F.arrays_zip(names.alias("feature"),
-                                                      F.col("importances").alias("importance"))))\
-        .select("symbol", F.col("col.feature").alias("feature"),
-                F.col("col.importance").alias("importance"))
-
-
-def load_model(models_dir: str, symbol: str) -> PipelineModel:
-    return PipelineModel.load(f"{models_dir}/{symbol}/model")
-
-
-def score_per_symbol(rows: DataFrame, models_dir: str, symbols: Sequence[str], out_dir: str,
-                     concurrency: int = 8) -> DataFrame:
-    """Apply each symbol's saved model to its rows and return all scored rows.
-
-    The rows are materialised once (checkpoint), each symbol's scores are written as their own
-    small table under ``out_dir``, and the result is read back as one table. Plans stay small
-    however many symbols there are, and a symbol already written is not scored again.
-    """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        rows = rows.checkpoint()
-
-    def work(item):
-        i, symbol = item
-        target = f"{out_dir}/part-{i:06d}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            model = load_model(models_dir, symbol)
-            (model.transform(rows.where(F.col("symbol") == symbol)).drop("features")
-             .write.mode("overwrite").parquet(target))
-        return target
-
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        list(pool.map(work, enumerate(symbols)))
-    return spark.read.parquet(f"{out_dir}/part-*")
-
-
 def pooled_rows(features: DataFrame, forward: DataFrame) -> DataFrame:
     """Price-scaled features with the next-bar return as label, for one pooled forest."""
     scaled = [(F.col(c) / F.col("close")).alias(c) for c in MODEL_FEATURES if c != "rsi"]

@@ -49,7 +49,7 @@ r AS (SELECT symbol, date, return FROM ({DAILY_RETURNS_SQL}) WHERE return IS NOT
 days AS (SELECT DISTINCT p.portfolio_id, r.date FROM pos p JOIN r USING (symbol)),
 inforce AS (
   SELECT d.portfolio_id, d.date,
-         (SELECT max(as_of) FROM pos q WHERE q.portfolio_id = d.portfolio_id AND q.as_of < d.date)
+         (SELECT max(as_of) FROM holdings q WHERE q.portfolio_id = d.portfolio_id AND q.as_of < d.date)
            AS as_of
   FROM days d
 )

@@ -57,8 +57,8 @@ g AS (
 SELECT symbol, day, n_headlines, headlines_text, request, sha256(request) AS request_key
 FROM (
   SELECT *, CAST(to_json({'model': 'gpt-3.5-turbo', 'messages': [
-           {'role': 'system', 'content': 'You are a financial analyst.'},
-           {'role': 'user', 'content': 'Analyze the following news headlines and provide a market sentiment summary:' || chr(10) || headlines_text}]}) AS VARCHAR) AS request
+           {'role': 'system', 'content': 'You rate how news moves share prices.'},
+           {'role': 'user', 'content': 'Say in one sentence whether these headlines are positive for the price, and why:' || chr(10) || headlines_text}]}) AS VARCHAR) AS request
   FROM g
 )
 """

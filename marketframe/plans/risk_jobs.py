@@ -38,8 +38,8 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 
 def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    pos = PF.positions(tables.holdings(spark, data_dir))
-    return R.portfolio_daily_returns(pos, _returns(spark, data_dir))
+    holdings = tables.holdings(spark, data_dir)
+    return R.portfolio_daily_returns(holdings, PF.positions(holdings), _returns(spark, data_dir))
 
 
 def return_moments(spark: SparkSession, data_dir: str) -> DataFrame:

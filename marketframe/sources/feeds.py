@@ -82,7 +82,10 @@ def data_lines(classified: DataFrame, body: str = "body") -> DataFrame:
     f = F.col("fields")
     date_ok = f[0].rlike(DATE_PATTERN) & F.try_to_date(f[0], "yyyy-MM-dd").isNotNull()
     numbers_ok = F.forall(F.slice(f, 2, 12), lambda v: v.rlike(DECIMAL_PATTERN))
-    accepted = (F.size(f) == F.col("n_fields")) & F.coalesce(date_ok, F.lit(False)) & numbers_ok
+    # A volume beyond the range of whole numbers can't be stored, so its line is refused.
+    volume_ok = F.coalesce(F.abs(f[5].try_cast("double")) < 2.0 ** 63, F.lit(True))
+    accepted = ((F.size(f) == F.col("n_fields")) & F.coalesce(date_ok, F.lit(False)) & numbers_ok
+                & volume_ok)
     return exploded.withColumn("accepted", accepted).withColumn("line_no", F.col("line_no").cast("int"))
 
 

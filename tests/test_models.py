@@ -2,12 +2,12 @@
 
 import datetime as dt
 import math
-import os
 import random
-import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from marketframe.operators import linear as L
 from marketframe.operators import modeling as M
 from marketframe.operators.indicators import MODEL_FEATURES
 
@@ -55,31 +55,38 @@ def test_regression_errors_example(spark):
     assert got["C"].r2 == 1.0 and got["D"].r2 == 0.0
 
 
-def test_forests_invariants_and_resume(spark):
-    rows = model_rows(spark, 80).unionByName(model_rows(spark, 60, "B", 1))
+def test_linear_models_equal_a_direct_solve(spark):
+    rows = model_rows(spark, 90).unionByName(model_rows(spark, 60, "B", 1)).unionByName(
+        model_rows(spark, 1, "C"))
     split = M.train_test_split(rows)
-    train = M.cv_folds(split.where(~F.col("is_test")))
-    test = split.where("is_test").withColumn("fold", F.lit(None).cast("int"))
-    models = tempfile.mkdtemp(prefix="models-")
-    grid = [M.Candidate(5, 3, 1), M.Candidate(5, 4, 2)]
-    done = M.train_symbol_forests(spark, train.unionByName(test), models, grid, concurrency=2)
-    assert done == ["A", "B"]
-    report = {r.symbol: r for r in M.model_report(spark, models).collect()}
-    for r in report.values():
-        assert (r.num_trees, r.max_depth, r.min_leaf) in {(5, 3, 1), (5, 4, 2)}
-        assert r.mse >= r.mae ** 2 - 1e-12 and r.r2 <= 1
-    scores = M.grid_scores(spark, models).collect()
-    assert len(scores) == 4 and sum(r.is_best for r in scores) == 2
-    imp = M.feature_importances(spark, models).groupBy("symbol").agg(F.sum("importance")).collect()
-    assert all(abs(r[1] - 1) < 1e-9 for r in imp)
-    # A finished run is not refitted: summaries stay as written.
-    before = M.read_json_record(spark, os.path.join(models, "A", "summary"))
-    M.train_symbol_forests(spark, train.unionByName(test), models, grid)
-    assert M.read_json_record(spark, os.path.join(models, "A", "summary")) == before
-    scored = M.score_per_symbol(test, models, ["A", "B"], tempfile.mkdtemp(prefix="scores-")).collect()
-    lo, hi = rows.agg(F.min("label"), F.max("label")).first()
-    assert all(lo - 1e-9 <= r.prediction <= hi + 1e-9 for r in scored)
-    assert before["symbol"] == "A"
+    train = M.cv_folds(split.where(~F.col("is_test"))).cache()
+    models = {r.symbol: r for r in L.fit_symbols(train).collect()}
+    assert set(models) == {"A", "B"}
+
+    def direct(data, penalty):
+        x, y = data[list(MODEL_FEATURES)].to_numpy(), data["label"].to_numpy()
+        mean, scale = x.mean(axis=0), x.std(axis=0)
+        z = (x - mean) / scale
+        b = np.linalg.solve(z.T @ z / len(z) + penalty * np.eye(x.shape[1]), z.T @ (y - y.mean()) / len(z))
+        return lambda new: y.mean() + (new - mean) / scale @ b
+
+    data = train.where("symbol = 'A'").toPandas()
+    expected = {}
+    for penalty in L.PENALTIES:
+        errors = []
+        for fold in range(5):
+            held = data[data.fold == fold]
+            fit = direct(data[data.fold != fold], penalty)
+            errors.append(np.mean((held["label"] - fit(held[list(MODEL_FEATURES)].to_numpy())) ** 2))
+        expected[penalty] = np.mean(errors)
+    model = models["A"]
+    assert np.allclose([s.cv_mse for s in model.scores], list(expected.values()), rtol=1e-6)
+    assert model.penalty == min(expected, key=expected.get)
+    fit = direct(data, model.penalty)
+    test = L.predict(split.where("is_test AND symbol = 'A'"), L.fit_symbols(train)).toPandas()
+    assert np.allclose(test["prediction"], fit(test[list(MODEL_FEATURES)].to_numpy()), rtol=1e-8)
+    report = {r.symbol: r for r in L.model_report(split.where("is_test"), L.fit_symbols(train)).collect()}
+    assert report["A"].n_test == 18 and report["A"].r2 > 0.99
 
 
 def test_chronological_split_leaves_a_gap(spark):
