@@ -90,50 +90,52 @@ def byte_symbols() -> dict[str, int]:
 
 
 def _chunk_encoder(vocabulary: bytes):
-    """A function from texts to their ids.
+    """A function from texts to their ids, as little-endian unsigned 32-bit integers.
 
     A plain byte-level vocabulary is also a table of byte strings by rank, which tiktoken encodes to
     the same ids in a third of the time; only texts with a special token's string need the file.
     """
     tokenizer, parsed = Tokenizer.from_buffer(vocabulary), json.loads(vocabulary)
+    special = [token["content"] for token in parsed["added_tokens"]]
 
-    def by_file(texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def by_file(texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]:
-        return by_file
-    special = [token["content"] for token in parsed["added_tokens"]]
-    symbols = byte_symbols()
-    ranks = {bytes(symbols[c] for c in piece): rank
-             for piece, rank in parsed["model"]["vocab"].items() if piece not in special}
-    quick = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encode = by_file
+    if not (parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]):
+        symbols = byte_symbols()
+        ranks = {bytes(symbols[c] for c in piece): rank
+                 for piece, rank in parsed["model"]["vocab"].items() if piece not in special}
+        quick = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def by_rank(texts: list[str]) -> list[list[int]]:
-        joined = "\n".join(texts)
-        if any(content in joined for content in special):
-            return by_file(texts)
-        return list(map(quick.encode_ordinary, texts))
+        def encode(texts: list[str]) -> list[bytes]:
+            joined = "\n".join(texts)
+            if any(content in joined for content in special):
+                return by_file(texts)
+            return [array("I", quick.encode_ordinary(text)).tobytes() for text in texts]
 
-    return lambda texts: [ids for at in range(0, len(texts), 1000) for ids in by_rank(texts[at:at + 1000])]
+    return lambda texts: [ids for at in range(0, len(texts), 500) for ids in encode(texts[at:at + 500])]
 
 
 @lru_cache(maxsize=2)
 def id_cache(vocabulary: bytes) -> ChunkCache:
     """Token ids by chunk, as little-endian unsigned 32-bit integers, of a vocabulary file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
-    encode = _chunk_encoder(vocabulary)
-
-    def packed(texts: list[str]) -> dict[str, bytes]:
-        return {text: array("I", ids).tobytes() for text, ids in zip(texts, encode(texts), strict=True)}
+    words = ChunkCache(_chunk_encoder(vocabulary))
+    lowers = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
 
     def compute(chunks: list[str | tuple[str]]) -> list[bytes]:
         # A word ends before a comma or full stop, so both are encoded once, not in every pair.
         parts = []
         for text in map(chunk_text, chunks):
             word = text.rstrip(",.")
+            if lowers and word.isascii() and word.lstrip(" ").isalpha():
+                parts.append((word.lower(), text[len(word):]))
+                continue
             parts.append((word, text[len(word):]) if word[-1:].isalpha() else (text, ""))
-        ids = packed(list({part for pair in parts for part in pair}))
-        return [ids[word] + ids[end] for word, end in parts]
+        words.fill({part for pair in parts for part in pair})
+        return [words[word] + words[end] for word, end in parts]
 
     return ChunkCache(compute)
 
