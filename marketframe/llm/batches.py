@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterator
@@ -89,60 +90,120 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _chunk_encoder(vocabulary: bytes):
-    """A function from texts to their ids, as little-endian unsigned 32-bit integers.
+def _file_encoder(vocabulary: bytes):
+    """A function from texts to their ids, as little-endian unsigned 32-bit integers."""
+    tokenizer = Tokenizer.from_buffer(vocabulary)
 
-    A plain byte-level vocabulary is also a table of byte strings by rank, which tiktoken encodes to
-    the same ids in a third of the time; only texts with a special token's string need the file.
-    """
-    tokenizer, parsed = Tokenizer.from_buffer(vocabulary), json.loads(vocabulary)
-    special = [token["content"] for token in parsed["added_tokens"]]
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for at in range(0, len(texts), 500)
+                for found in tokenizer.encode_batch_fast(texts[at:at + 500], add_special_tokens=False)]
 
-    def by_file(texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes()
-                for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return encode
 
-    encode = by_file
-    if not (parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]):
-        symbols = byte_symbols()
-        ranks = {bytes(symbols[c] for c in piece): rank
-                 for piece, rank in parsed["model"]["vocab"].items() if piece not in special}
-        quick = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-        def encode(texts: list[str]) -> list[bytes]:
-            joined = "\n".join(texts)
-            if any(content in joined for content in special):
-                return by_file(texts)
-            return [array("I", quick.encode_ordinary(text)).tobytes() for text in texts]
+def _byte_encoder(vocabulary: bytes):
+    """Like ``_file_encoder``, for a plain byte-level vocabulary.
 
-    return lambda texts: [ids for at in range(0, len(texts), 500) for ids in encode(texts[at:at + 500])]
+    Such a file is also a table of byte strings by rank, which tiktoken encodes to the same ids in a
+    third of the time; only texts with a special token's string need the file.
+    """
+    by_file, parsed = _file_encoder(vocabulary), json.loads(vocabulary)
+    special = [token["content"] for token in parsed["added_tokens"]]
+    symbols = byte_symbols()
+    ranks = {bytes(symbols[c] for c in piece): rank
+             for piece, rank in parsed["model"]["vocab"].items() if piece not in special}
+    quick = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def encode(texts: list[str]) -> list[bytes]:
+        joined = "\n".join(texts)
+        if any(content in joined for content in special):
+            return by_file(texts)
+        return [array("I", quick.encode_ordinary(text)).tobytes() for text in texts]
 
-@lru_cache(maxsize=2)
-def id_cache(vocabulary: bytes) -> ChunkCache:
-    """Token ids by chunk, as little-endian unsigned 32-bit integers, of a vocabulary file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
-    words = ChunkCache(_chunk_encoder(vocabulary))
-    lowers = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
+    words = ChunkCache(lambda texts: [
+        ids for at in range(0, len(texts), 500) for ids in encode(texts[at:at + 500])])
 
     def compute(chunks: list[str | tuple[str]]) -> list[bytes]:
         # A word ends before a comma or full stop, so both are encoded once, not in every pair.
         parts = []
         for text in map(chunk_text, chunks):
             word = text.rstrip(",.")
-            if lowers and word.isascii() and word.lstrip(" ").isalpha():
-                parts.append((word.lower(), text[len(word):]))
-                continue
             parts.append((word, text[len(word):]) if word[-1:].isalpha() else (text, ""))
         words.fill({part for pair in parts for part in pair})
         return [words[word] + words[end] for word, end in parts]
 
-    return ChunkCache(compute)
+    return compute
+
+
+def _cached(compute):
+    """A function from texts to ids that encodes each distinct chunk once."""
+    cache = ChunkCache(compute)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        cut = [cut_text(text) for text in texts]
+        cache.fill({chunk for chunks in cut for chunk in chunks})
+        return [b"".join(map(cache.__getitem__, chunks)) for chunks in cut]
+
+    return encode
+
+
+#: How word-level vocabularies of this family cut a lower-cased text into words.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: What isn't in Western text. Lower-casing changes that letter by letter, and NFC leaves it as it is.
+NOT_WESTERN = re.compile(r"[^\t\n\r\x20-\x7E\xA1-\xFF]")
+#: The words of SPLIT_PATTERN without letters at their start, in lower-cased Western text.
+SIGNS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]|[^\sa-z0-9ªµºß-öø-ÿ²³¹¼½¾]+")
+
+
+def _word_encoder(vocabulary: bytes):
+    """Like ``_file_encoder``, for a lower-casing vocabulary whose pieces mark the end of a word.
+
+    Words hold no white space, so a space can stand for that mark. The file is then a table of byte
+    strings by rank, and tiktoken encodes a text in one call once each word has a space after it.
+    Texts that aren't Western, or might hold a special token's string, need the file.
+    """
+    by_file, parsed = _file_encoder(vocabulary), json.loads(vocabulary)
+    special = {token["content"] for token in parsed["added_tokens"]}
+    suffix, symbols = parsed["model"]["end_of_word_suffix"], byte_symbols()
+    ranks = {}
+    for piece, rank in parsed["model"]["vocab"].items():
+        if piece not in special:
+            word = piece.removesuffix(suffix)
+            ranks[bytes(symbols[c] for c in word) + b" " * (word != piece)] = rank
+    quick = tiktoken.Encoding("words", pat_str="[^ ]+ | ", mergeable_ranks=ranks, special_tokens={})
+    other = _cached(lambda chunks: by_file(list(map(chunk_text, chunks))))
+
+    def whole_text(text: str) -> bytes:
+        for space in "\t\n\r":
+            text = text.replace(space, " ")
+        ids = np.array(quick.encode_ordinary(SIGNS.sub(r" \g<0> ", text.lower()) + " "), "<u4")
+        return ids[ids != ranks[b" "]].tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        plain = [not (NOT_WESTERN.search(t) or any(s in t for s in special)) for t in texts]
+        rest = iter(other([t for t, is_plain in zip(texts, plain, strict=True) if not is_plain]))
+        return [whole_text(t) if is_plain else next(rest)
+                for t, is_plain in zip(texts, plain, strict=True)]
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def id_encoder(vocabulary: bytes):
+    """A function from whole texts to token ids, as little-endian unsigned 32-bit integers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
+    parsed = json.loads(vocabulary)
+    if not (parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]):
+        return _cached(_byte_encoder(vocabulary))
+    steps = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", ())]
+    splits = json.dumps(SPLIT_PATTERN) in json.dumps(parsed["pre_tokenizer"])
+    if splits and steps == ["NFC", "Replace", "Lowercase"]:
+        return _word_encoder(vocabulary)
+    by_file = _file_encoder(vocabulary)
+    return _cached(lambda chunks: by_file(list(map(chunk_text, chunks))))
 
 
-def encode_ids(texts: list[str | None], cache: ChunkCache, end_id: int) -> list[bytes]:
+def encode_ids(texts: list[str | None], encode, end_id: int) -> list[bytes]:
     """The ids of whole texts with ``end_id`` after each; a null text counts as empty."""
-    cut = [cut_text(text or "") for text in texts]
-    cache.fill({chunk for chunks in cut for chunk in chunks})
     end = struct.pack("<I", end_id)
-    return [b"".join([*map(cache.__getitem__, chunks), end]) for chunks in cut]
+    return [ids + end for ids in encode([text or "" for text in texts])]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import encode_ids, id_cache, slices
+from marketframe.llm.batches import encode_ids, id_encoder, slices
 from marketframe.session import stored
 
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
@@ -27,10 +27,10 @@ def cut_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id:
     source = docs.select(docs[key].alias(key), docs[text].alias("_text"))
 
     def run(batches):
-        cache = id_cache(vocabulary)
+        encode = id_encoder(vocabulary)
         for batch in slices(batches, "_text"):
             rows = []
-            for row, ids in enumerate(encode_ids(batch.column("_text").to_pylist(), cache, end_id)):
+            for row, ids in enumerate(encode_ids(batch.column("_text").to_pylist(), encode, end_id)):
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

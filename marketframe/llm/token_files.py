@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.batches import encode_ids, id_cache, slices
+from marketframe.llm.batches import encode_ids, id_encoder, slices
 
 SEEK_TABLE, KEY_TABLE, SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
@@ -99,14 +99,14 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, folder: str, end_id: i
 
     def write(batches):
         store, path = fs.FileSystem.from_uri(where)
-        cache, pack = id_cache(vocabulary), zstandard.ZstdCompressor(level=1)
+        encode, pack = id_encoder(vocabulary), zstandard.ZstdCompressor(level=1)
         name, keys, entries, out = f"{uuid.uuid4().hex}.ids.zst", [], [], None
         for batch in slices(batches, "_text"):
             if out is None:
                 store.create_dir(path, recursive=True)
                 out = store.open_output_stream(f"{path}/{name}", compression=None)
             keys.append(batch.column(0))
-            for data in encode_ids(batch.column(1).to_pylist(), cache, end_id):
+            for data in encode_ids(batch.column(1).to_pylist(), encode, end_id):
                 frame = pack.compress(data)
                 entries.append((len(frame), len(data), _checksum(data)))
                 out.write(frame)

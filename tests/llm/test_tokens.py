@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketframe.llm import batches, byte_bpe, packing, pieces, token_files
-from marketframe.llm.batches import encode_ids, id_cache, tokenizer_file
+from marketframe.llm.batches import encode_ids, id_encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, n_tokens string, _text string"
 PARTS = ["a", "b", " ", "  ", "\n", "\t", "The", "<|endoftext|>", "'s", "1", "é", "漢", "!", " ",
@@ -48,7 +48,7 @@ def test_token_counts_equal_the_library(docs, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_ids_equal_the_library(texts, name):
-    found = encode_ids(texts, id_cache(tokenizer_file(name)), end_id=0)
+    found = encode_ids(texts, id_encoder(tokenizer_file(name)), end_id=0)
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [
         [*ids, 0] for ids in reference(name, texts)]
 
