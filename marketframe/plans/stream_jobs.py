@@ -15,11 +15,11 @@ from marketframe.streaming import incremental as S
 
 def table_stream(spark: SparkSession, folder: str, name: str, ddl: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files of one table inside ``folder``."""
-    reader = spark.readStream.schema(ddl).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of one table inside ``folder``, kept as Parquet files or folders of them."""
+    reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def run_feature_updates(spark: SparkSession, source: DataFrame, work_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def run_feature_updates(spark: SparkSession, source: DataFrame, work_dir: str) -
                                                       f"{work_dir}/features"),
                     f"{work_dir}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work_dir}/features").drop("bucket")
+    return S.read_features(spark, f"{work_dir}/features")
 
 
 def stream_feature_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,21 +18,21 @@ STOCK_PRICES_DDL = (
     "symbol STRING, date STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
     "volume DOUBLE, ex_dividend DOUBLE, split_ratio DOUBLE, adj_open DOUBLE, adj_high DOUBLE, "
     "adj_low DOUBLE, adj_close DOUBLE, adj_volume DOUBLE, vendor STRING, ingest_seq BIGINT, "
-    "loaded_at TIMESTAMP"
+    "loaded_at TIMESTAMP_NTZ"
 )
 
 FEED_RESPONSES_DDL = (
-    "response_id BIGINT, run_id BIGINT, vendor STRING, symbol STRING, requested_at TIMESTAMP, "
+    "response_id BIGINT, run_id BIGINT, vendor STRING, symbol STRING, requested_at TIMESTAMP_NTZ, "
     "status INT, body STRING"
 )
 
 HEADLINES_DDL = (
-    "headline_id BIGINT, symbol STRING, published_at TIMESTAMP, received_at TIMESTAMP, "
+    "headline_id BIGINT, symbol STRING, published_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
     "source STRING, headline STRING, summary STRING"
 )
 
 SENTIMENT_CALLS_DDL = (
-    "call_id STRING, symbol STRING, as_of DATE, request STRING, requested_at TIMESTAMP, "
+    "call_id STRING, symbol STRING, as_of DATE, request STRING, requested_at TIMESTAMP_NTZ, "
     "status INT, response STRING, error STRING"
 )
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,12 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
+def _among(column: str, values: list) -> Column:
+    """Whether a column has one of ``values``, which may hold None."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def _stage(batch: DataFrame, batch_id: int, staged_path: str, key: str) -> None:
     """Write a micro-batch under its batch id, partitioned by the key later reads filter on."""
     (batch.write.mode("overwrite").partitionBy(key)
@@ -58,13 +64,21 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def symbol_bucket(symbol) -> F.Column:
-    """Output partition of a symbol: a hash bucket keeps folder counts fixed at any scale."""
-    return F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_BUCKETS)).cast("int")
+def read_features(spark: SparkSession, features_path: str) -> DataFrame:
+    """The features table that ``feature_updates_handler`` keeps."""
+    return spark.read.parquet(features_path).where("date IS NOT NULL").drop("bucket")
 
 
-def feature_updates_handler(spark: SparkSession, staged: str, features_path: str):
-    """foreachBatch handler keeping a features table current with arriving price rows."""
+def feature_updates_handler(spark: SparkSession, staged: str, features_path: str,
+                            buckets: int = SYMBOL_BUCKETS):
+    """foreachBatch handler keeping a features table current with arriving price rows.
+
+    Symbols are spread over ``buckets`` folders, which must stay the same for a table's lifetime.
+    Each bucket also has a row without a date: so it is rewritten even when a late row leaves it
+    without features. Read the table with ``read_features``.
+    """
+    def symbol_bucket(symbol: Column) -> Column:
+        return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Stage only each key's first-loaded row of the batch: the rule is a minimum, so the
@@ -81,8 +95,10 @@ def feature_updates_handler(spark: SparkSession, staged: str, features_path: str
         # Only the touched buckets' staged files are read (partition pruning on bucket).
         prices = (spark.read.parquet(staged).where(F.col("bucket").isin(touched))
                   .drop("batch_id", "bucket"))
-        feats = I.compute_features(B.rebuild_daily_bars(prices))
-        _overwrite_partitions(feats.withColumn("bucket", symbol_bucket(F.col("symbol"))),
+        feats = I.compute_features(B.rebuild_daily_bars(prices)).withColumn(
+            "bucket", symbol_bucket(F.col("symbol")))
+        markers = spark.createDataFrame([(bucket,) for bucket in touched], "bucket INT")
+        _overwrite_partitions(feats.unionByName(markers, allowMissingColumns=True),
                               features_path, "bucket")
 
     return handle
@@ -112,22 +128,27 @@ def headline_requests_handler(spark: SparkSession, staged: str, requests_path: s
     """foreachBatch handler keeping one request per (symbol, day) as headlines arrive.
 
     Groups whose request changed are also appended to ``changes_path`` (the re-emitted
-    requests), tagged with the batch that changed them.
+    requests), tagged with the batch that changed them. They are found by comparison with the
+    changes of earlier batches, so a batch that runs again writes the same ones.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch.withColumn("day", F.to_date("published_at")), batch_id, staged, "day")
         days = [r["day"] for r in batch.select(
             F.to_date("published_at").alias("day")).distinct().collect()]
-        affected = (spark.read.parquet(staged).where(F.col("day").isin(days))
+        affected = (spark.read.parquet(staged).where(_among("day", days))
                     .drop("batch_id", "day"))
-        fresh = SN.sentiment_requests(affected)
-        before = _read_or_none(spark, requests_path)
-        if before is not None:
-            changed = fresh.join(before.select("symbol", "day", "request_key"),
-                                 ["symbol", "day", "request_key"], "left_anti")
-        else:
-            changed = fresh
+        fresh = changed = SN.sentiment_requests(affected)
+        earlier = _read_or_none(spark, changes_path)
+        if earlier is not None:
+            last = (earlier.where((F.col("batch_id") < batch_id) & _among("day", days))
+                    .groupBy(F.col("symbol").alias("for_symbol"), F.col("day").alias("for_day"))
+                    .agg(F.max_by("request_key", "batch_id").alias("last_key")))
+            # Market-wide news has no symbol, so keys are compared with NULL equal to NULL.
+            changed = fresh.join(
+                last, F.col("symbol").eqNullSafe(F.col("for_symbol"))
+                & F.col("day").eqNullSafe(F.col("for_day"))
+                & (F.col("request_key") == F.col("last_key")), "left_anti")
         (changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{changes_path}/batch_id={batch_id}"))
         _overwrite_partitions(fresh, requests_path, "day")
