@@ -96,17 +96,18 @@ def ingest_vendor_feeds(spark: SparkSession, responses: DataFrame, history: Data
     """Land every run of ``responses`` that has not landed yet; return the appended rows.
 
     Parsed bars go to ``landed_path`` and refused responses and lines to ``quarantine_path``,
-    both partitioned by run_id. ``history`` is the price table before any landing; its largest
+    both partitioned by run_id. The bars are written last, as they mark a run as landed: after a
+    stop in between, the next call writes both again. ``history`` is the price table before any landing; its largest
     ingest_seq is the floor of the new values.
     """
     done = landed_runs(spark, landed_path)
     todo = responses.join(done, "run_id", "left_anti")
     rows = landing_rows(todo, history_max_seq(history))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(landed_path))
     rejects = feeds.feed_rejects(todo, keep=("run_id",))
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(quarantine_path))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(landed_path))
     # Runs are few (one per fetch day), so the run list is small enough to broadcast.
     new_runs = todo.select(F.col("run_id").cast("bigint").alias("run_id")).distinct()
     landed = read_landed(spark, landed_path)

@@ -131,3 +131,18 @@ def test_stream_jobs_match_reference_sql(spark, sf001):
                      price_sql.COMPUTE_FEATURES_SQL, rel_tol=1e-9, abs_tol=1e-7)
     assert_same_rows(stream_jobs.stream_headline_requests(spark, sf001), sf001,
                      sentiment_sql.SENTIMENT_REQUESTS_SQL)
+
+
+def test_a_stop_before_the_bars_are_written_loses_no_rejects(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stopped-")
+    responses, history = tables.feed_responses(spark, odd_dir), tables.stock_prices(spark, odd_dir)
+    with open(f"{work}/landed", "w") as blocked:  # a file where the folder should be stops the job
+        blocked.write("x")
+    try:
+        ingest.ingest_vendor_feeds(spark, responses, history, f"{work}/landed/in", f"{work}/q")
+    except Exception as stopped:
+        assert "landed" in str(stopped)
+    rejects = feeds.feed_rejects(responses).count()
+    assert rejects and spark.read.parquet(f"{work}/q").count() == rejects
+    ingest.ingest_vendor_feeds(spark, responses, history, f"{work}/later", f"{work}/q")
+    assert spark.read.parquet(f"{work}/q").count() == rejects
