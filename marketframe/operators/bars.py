@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import nan_to_null, round_to_long, valid_bar_date
@@ -32,37 +32,23 @@ def quarantined_dates(prices: DataFrame) -> DataFrame:
     return with_bar_date(prices).where(F.col("bar_date").isNull()).drop("bar_date")
 
 
-# Vendors of the price table, coded so the first-load aggregate keeps only fixed-width values.
-VENDORS = ["nasdaq", "alpha_vantage"]
-
-
-def vendor_code(vendor: Column) -> Column:
-    """Index of the vendor in VENDORS; an unknown vendor fails the job rather than vanish."""
-    out = None
-    for i, name in enumerate(VENDORS):
-        out = F.when(vendor == name, F.lit(i)) if out is None else out.when(vendor == name, i)
-    return out.otherwise(F.raise_error(F.concat(F.lit("unknown vendor: "), vendor)).cast("int"))
-
-
-def vendor_name(code: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in VENDORS]), code + 1)
-
-
 def rebuild_daily_bars(prices: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the valid-dated row with the smallest ingest_seq.
 
     Values are kept as stored (NaN read as NULL), volume is rounded to an integer, and no price
     checks are made. Appending rows with a larger ingest_seq never changes an existing bar.
     Every aggregate keeps a fixed-width buffer, so the planner uses a hash aggregate with a
-    map-side partial step.
+    map-side partial step. Vendors take part as their places in the list of all vendors, which
+    is only read where the result's vendor is used.
     """
+    vendors = prices.agg(F.array_sort(F.collect_set("vendor"))).scalar()
     by_seq = F.col("ingest_seq")
     kept = (
         with_bar_date(prices)
         .where(F.col("bar_date").isNotNull())
+        .withColumn("vendor", F.array_position(vendors, F.col("vendor")))
         .groupBy("symbol", "bar_date")
-        .agg(*[F.min_by(c, by_seq).alias(c) for c in [*PRICE_FIELDS, "volume"]],
-             F.min_by(vendor_code(F.col("vendor")), by_seq).alias("vendor"),
+        .agg(*[F.min_by(c, by_seq).alias(c) for c in [*PRICE_FIELDS, "volume", "vendor"]],
              F.min(by_seq).alias("ingest_seq"))
     )
     return kept.select(
@@ -70,7 +56,7 @@ def rebuild_daily_bars(prices: DataFrame) -> DataFrame:
         F.col("bar_date").alias("date"),
         *[nan_to_null(F.col(c)).alias(c) for c in PRICE_FIELDS],
         round_to_long(F.col("volume")).alias("volume"),
-        vendor_name(F.col("vendor")).alias("vendor"),
+        F.get(vendors, (F.col("vendor") - 1).cast("int")).alias("vendor"),
         "ingest_seq",
     )
 
@@ -215,3 +201,39 @@ def affected_symbols_since(prices: DataFrame, since) -> DataFrame:
                 F.coalesce(F.col("n_changed_bars"), F.lit(0)).cast("bigint").alias("n_changed_bars"),
                 "first_changed_date")
     )
+
+
+def backfill_plan(bars: DataFrame, securities: DataFrame) -> DataFrame:
+    """Unbroken runs of market days on which a listed security has no bar.
+
+    A market day is a weekday on which some symbol has a bar. Days are numbered, so a run is a
+    step of more than one between two bars of a symbol; what was expected before its first and
+    after its last bar counts too. No row per symbol and missing day is built. The list of
+    market days is bounded by the calendar and travels to every task.
+    """
+    days = (bars.where(F.weekday("date") < 5).select("date").distinct()
+            .agg(F.array_sort(F.collect_list("date")).alias("days")))
+    numbered = days.select(F.posexplode("days").alias("day", "date"))
+    listed = (
+        securities.where(F.col("symbol").isNotNull()).groupBy("symbol")
+        .agg(F.min("listed_on").alias("listed_on"), F.max("delisted_on").alias("delisted_on"))
+        .crossJoin(F.broadcast(days))
+        .select("symbol",
+                F.size(F.filter("days", lambda d: d < F.col("listed_on"))).alias("before"),
+                (F.size("days") - F.size(F.filter("days", lambda d: d > F.col("delisted_on"))))
+                .alias("after"))
+        .where("before < after")
+    )
+    present = (
+        bars.select("symbol", "date").join(F.broadcast(numbered), "date").join(listed, "symbol")
+        .where("day >= before AND day < after").select("symbol", "day")
+    )
+    ends = listed.select("symbol", F.explode(F.array(F.col("before") - 1, F.col("after"))).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    return (
+        present.unionByName(ends).withColumn("next", following).where("next - day > 1")
+        .crossJoin(F.broadcast(days))
+        .select("symbol", F.get("days", F.col("day") + 1).alias("first_missing"),
+                F.get("days", F.col("next") - 1).alias("last_missing"),
+                (F.col("next") - F.col("day") - 1).cast("bigint").alias("n_days"))
+    )

@@ -102,15 +102,17 @@ def with_ema_20(bars: DataFrame) -> DataFrame:
     return with_ema(bars, "close", {"ema_20": 20})
 
 
-def preprocess_bars(bars: DataFrame) -> DataFrame:
-    """Stage one: return, sma_20, ema_20 and volatility on the full series, then complete rows."""
-    df = bars.select("symbol", "date", *OHLCV)
-    df = df.withColumns({
+def _with_rolling_values(bars: DataFrame) -> DataFrame:
+    return bars.select("symbol", "date", *OHLCV).withColumns({
         "return": simple_return(),
         "sma_20": sma("close", 20),
         "volatility": rolling_std("close", 20),
     })
-    df = with_ema(df, "close", {"ema_20": 20})
+
+
+def preprocess_bars(bars: DataFrame) -> DataFrame:
+    """Stage one: return, sma_20, ema_20 and volatility on the full series, then complete rows."""
+    df = with_ema(_with_rolling_values(bars), "close", {"ema_20": 20})
     return df.na.drop(how="any", subset=OHLCV + STAGE_ONE).select(
         "symbol", "date", *OHLCV, *STAGE_ONE)
 
@@ -136,6 +138,10 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -
 
 
 def symbol_snapshot(bars: DataFrame) -> DataFrame:
-    """Latest close, return, 20-bar mean and volatility of every symbol that completes stage one."""
-    return latest_rows(preprocess_bars(bars)).select(
-        "symbol", "date", "close", "return", "sma_20", "volatility")
+    """Latest close, return, 20-bar mean and volatility of every symbol that completes stage one.
+
+    The exponential average is left out: a row with a 20-bar mean always has one.
+    """
+    columns = ["return", "sma_20", "volatility"]
+    complete = _with_rolling_values(bars).na.drop(how="any", subset=OHLCV + columns)
+    return latest_rows(complete.select("symbol", "date", "close", *columns))

@@ -192,3 +192,34 @@ def concentration_report(pos: DataFrame, threshold: float = 0.25) -> DataFrame:
         .withColumn("concentrated", F.col("hhi") > F.lit(threshold))
         .select(*SNAPSHOT, "n_positions", "hhi", "effective_n", "max_weight", "concentrated")
     )
+
+
+def risk_contributions(pos: DataFrame, cov: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each position's part of its snapshot's variance, and its own and its sector's share of it.
+
+    All are NULL in a snapshot that lacks a needed covariance; the shares also where the variance
+    is not positive. Positions without a sector form one group.
+    """
+    wa = pos.select(*SNAPSHOT, F.col("symbol").alias("symbol_a"), F.col("weight").alias("w_a"))
+    wb = pos.select(*SNAPSHOT, F.col("symbol").alias("symbol_b"), F.col("weight").alias("w_b"))
+    parts = (
+        cov.where(F.col("cov").isNotNull())
+        .join(wa, [*SNAPSHOT, "symbol_a"]).join(wb, [*SNAPSHOT, "symbol_b"])
+        .groupBy(*SNAPSHOT, F.col("symbol_a").alias("symbol"))
+        .agg(F.count(F.lit(1)).alias("n_pairs"),
+             F.sum(F.col("w_a") * F.col("w_b") * F.col("cov")).alias("part"))
+    )
+    sectors = securities.groupBy("symbol").agg(F.min("sector").alias("sector"))
+    snapshot = Window.partitionBy(*SNAPSHOT)
+    n = F.count(F.lit(1)).over(snapshot)
+    complete = F.sum("n_pairs").over(snapshot) == n * n
+    total = F.sum("contribution").over(snapshot)
+    return (
+        pos.join(parts, [*SNAPSHOT, "symbol"], "left").join(sectors, "symbol", "left")
+        .withColumn("contribution", F.when(complete, F.col("part")))
+        .withColumn("total", total)
+        .withColumn("risk_share", F.when(F.col("total") > 0, F.col("contribution") / F.col("total")))
+        .select(*SNAPSHOT, "symbol", "sector", "weight", "contribution", "risk_share",
+                F.sum("risk_share").over(Window.partitionBy(*SNAPSHOT, "sector"))
+                .alias("sector_risk_share"))
+    )

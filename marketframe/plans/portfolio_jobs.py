@@ -59,3 +59,10 @@ def portfolio_risk_summary(spark: SparkSession, data_dir: str, rf: float = 0.01)
 def concentration_report(spark: SparkSession, data_dir: str,
                          threshold: float = 0.25) -> DataFrame:
     return PF.concentration_report(_positions(spark, data_dir), threshold)
+
+
+def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which positions and sectors carry each portfolio's risk."""
+    return PF.risk_contributions(_positions(spark, data_dir),
+                                 PF.resolved_cov(tables.covariances(spark, data_dir)),
+                                 tables.securities(spark, data_dir))

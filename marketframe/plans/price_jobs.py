@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.operators import adjusted as A
 from marketframe.operators import bars as B
 from marketframe.operators import indicators as I
 from marketframe.session import fresh_dir
@@ -115,3 +116,14 @@ def affected_symbols_since(spark: SparkSession, data_dir: str,
                            since: str = "2024-12-01 00:00:00") -> DataFrame:
     """Symbols touched by loads after ``since`` (default: the last month of loads)."""
     return B.affected_symbols_since(tables.stock_prices(spark, data_dir), since)
+
+
+def adjust_prices(spark: SparkSession, data_dir: str, max_gap: int = 10) -> DataFrame:
+    """Closes adjusted for splits and dividends, and the returns that a holder earned."""
+    return A.adjust_prices(clean_bars(spark, data_dir), tables.corporate_actions(spark, data_dir),
+                           max_gap)
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges without bars although the market was open, to be fetched next."""
+    return B.backfill_plan(clean_bars(spark, data_dir), tables.securities(spark, data_dir))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketframe.operators import adjusted as A
 from marketframe.operators import allocation as AL
 from marketframe.operators import indicators as I
 from marketframe.operators import portfolio as PF
 from marketframe.operators import risk as R
-from marketframe.plans.price_jobs import clean_bars, features
-from marketframe.session import fresh_dir
+from marketframe.plans.price_jobs import adjust_prices, clean_bars, features
+from marketframe.session import fresh_dir, stored
 from marketframe.sources import tables
 from marketframe.sources.sinks import write_table
 
@@ -69,3 +71,26 @@ def allocate_portfolios(spark: SparkSession, data_dir: str, rf: float = 0.01) ->
     moments = return_moments(spark, data_dir)
     weights = AL.with_hhi(AL.max_sharpe_weights(AL.moments_inputs(moments), rf))
     return write_table(weights, f"{out}/allocations")
+
+
+def rolling_beta(spark: SparkSession, data_dir: str, market: str = "QVX",
+                 window: int = 60) -> DataFrame:
+    """How strongly each symbol has moved with the market fund over the last ``window`` days."""
+    return A.rolling_beta(adjust_prices(spark, data_dir), market, window)
+
+
+def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest fall of every symbol and every portfolio, with its dates.
+
+    Adjusted prices feed both kinds of series, so they are written once and read back.
+    """
+    adjusted = stored(adjust_prices(spark, data_dir), "adjusted_prices")
+    holdings = tables.holdings(spark, data_dir)
+    returns = adjusted.select("symbol", "date", F.col("total_return").alias("return"))
+    daily = R.portfolio_daily_returns(holdings, PF.positions(holdings), returns)
+    symbols = adjusted.select(F.lit("symbol").alias("series_type"), F.col("symbol").alias("series_id"),
+                              "date", F.col("adj_close").alias("value"))
+    portfolios = A.portfolio_values(stored(daily, "portfolio_returns")).select(
+        F.lit("portfolio").alias("series_type"), F.col("portfolio_id").alias("series_id"),
+        "date", "value")
+    return A.drawdowns(symbols.unionByName(portfolios))

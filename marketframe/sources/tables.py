@@ -76,3 +76,7 @@ def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentiment_calls")
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corporate_actions")

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["stock_prices", "feed_responses", "securities", "holdings", "expected_returns",
-          "covariances", "headlines", "sentiment_calls"]
+          "covariances", "headlines", "sentiment_calls",
+          "corporate_actions"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
