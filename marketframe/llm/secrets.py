@@ -8,8 +8,10 @@ value into words, dates, repeats, keyboard walks and characters tried one by one
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
-from math import log2
+from itertools import accumulate
+from math import inf, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,12 +84,17 @@ def _segments(value: str, start: int):
 
 
 @lru_cache(maxsize=4096)
-def guess_bits(value: str) -> float:
-    """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
-    best = [0.0, *[float("inf")] * len(value)]
+def guess_bits(value: str, enough: float = inf) -> float:
+    """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Segmentations are not followed beyond ``enough`` bits, which keeps long values cheap; the
+    result is then at least that much.
+    """
+    best = [0.0, *[inf] * len(value)]
     for start in range(len(value)):
-        for end, bits in _segments(value, start):
-            best[end] = min(best[end], best[start] + bits)
+        if best[start] < enough:
+            for end, bits in _segments(value, start):
+                best[end] = min(best[end], best[start] + bits)
     return best[-1]
 
 
@@ -102,9 +109,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [(kind, *match.span()) for match in pattern.finditer(text)
                   if match.end(group) - match.start(group) >= least]
     known = sorted((start, end) for _, start, end in found)
+    starts, reached = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
-        if guess_bits(match[1]) >= SECRET_BITS and not any(s < end and start < e for s, e in known):
+        before = bisect_left(starts, end)
+        overlaps = before > 0 and reached[before - 1] > start
+        if not overlaps and guess_bits(match[1], SECRET_BITS) >= SECRET_BITS:
             found.append((GUESSED, start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -116,6 +116,13 @@ def test_known_patterns_take_few_guesses():
     assert secrets.guess_bits("x8F!k2pQz9") >= secrets.SECRET_BITS
 
 
+def test_long_values_are_judged_in_little_time():
+    # Made-up values: a single repeat is easy to guess, mixed characters are not.
+    assert secrets.find_secrets("pwd: " + "z" * 200_000) == []
+    mixed = "x8F!k2pQz9" * 5 + "Zq!7" * 20_000
+    assert secrets.find_secrets("pwd: " + mixed) == [("guess", 5, 5 + len(mixed))]
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     clean = [" ".join(WORDS[at:at + 90]) for at in range(0, 900, 90)]
     docs = frame(spark, [*clean, clean[0] + " tail", "short", None])
