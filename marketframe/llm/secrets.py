@@ -27,10 +27,12 @@ PATTERNS = {
 }
 GUESSED = "guess"
 KINDS = (*PATTERNS, GUESSED)
-#: Where a credential is expected though no fixed pattern applies; the last group is its value.
+#: Where a credential is expected though no fixed pattern applies; the last group is its value. Short
+#: names begin a word or follow a sign or digit, as in DB_PASS; long ones may end any name.
 CONTEXT = re.compile(
-    r"""(?:\b(?:pwd|pass|passcode|passphrase|password|secret|token|credentials?|auth|login|"""
-    r"""private[ _-]?key|access[ _-]?key)["']?(?:\s*[:=]\s*|\sis\s)["']?(?:bearer\s|basic\s)?"""
+    r"""(?:(?:password|passwd|secret|token|(?:api|private|access|secret)[ _-]?key"""
+    r"""|(?<![a-z])(?:pwd|pass|passcode|passphrase|credentials?|auth|login))"""
+    r"""["']?(?:\s*[:=]\s*|\sis\s)["']?(?:bearer\s|basic\s)?"""
     r"""|\bbearer\s|://[^\s/:@]{1,64}:)([^\s"'<>,;@]{6,})""", re.ASCII | re.IGNORECASE)
 #: A value that takes at least 2 to this power guesses is a secret.
 SECRET_BITS = 40.0

@@ -110,6 +110,15 @@ def test_secrets_of_each_kind(spark):
     assert [len(r.spans) for r in secrets.scan_secrets(docs).orderBy("doc_id").collect()] == [0, 0, 1]
 
 
+@pytest.mark.parametrize("name", [
+    "aws_secret_access_key=", "DB_PASS=", "MYSQL_PWD=", "ssh_private_key=", "passwd: ", "api_key: ",
+    "db2pass=", "x-auth: ", "SECRET_KEY = ", "dbPassword: "])
+def test_credential_names_inside_longer_names(name):
+    # The credential is made up for the test.
+    assert secrets.mask(f"{name}p!9kQz2$Lm end") == f"{name}[secret] end"
+    assert secrets.find_secrets("bypass: p!9kQz2$Lm") == []
+
+
 def test_known_patterns_take_few_guesses():
     weak = ("summer2019", "qwerty12345", "hunter2hunter2", "P@ssword", "20240131", "aaaaaaaaaaaa")
     assert all(secrets.guess_bits(value) < secrets.SECRET_BITS for value in weak)
