@@ -8,10 +8,10 @@ value into words, dates, repeats, keyboard walks and characters tried one by one
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from functools import lru_cache
-from itertools import accumulate
 from math import inf, log2
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,20 +103,24 @@ def guess_bits(value: str, enough: float = inf) -> float:
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of all secrets of a text, by start.
 
-    The kinds of PATTERNS come first where starts are equal. A guessed value that overlaps one of
-    their spans is left out.
+    The kinds of PATTERNS come first where starts are equal. A guessed value is left out if their
+    spans cover all of it.
     """
     found = []
     for kind, (pattern, group, least) in PATTERNS.items():
         found += [(kind, *match.span()) for match in pattern.finditer(text)
                   if match.end(group) - match.start(group) >= least]
-    known = sorted((start, end) for _, start, end in found)
-    starts, reached = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+    known: list[list[int]] = []
+    for start, end in sorted((start, end) for _, start, end in found):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
-        before = bisect_left(starts, end)
-        overlaps = before > 0 and reached[before - 1] > start
-        if not overlaps and guess_bits(match[1], SECRET_BITS) >= SECRET_BITS:
+        before = bisect_right(known, start, key=itemgetter(0))
+        covered = before > 0 and known[before - 1][1] >= end
+        if not covered and guess_bits(match[1], SECRET_BITS) >= SECRET_BITS:
             found.append((GUESSED, start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -119,6 +119,14 @@ def test_credential_names_inside_longer_names(name):
     assert secrets.find_secrets("bypass: p!9kQz2$Lm") == []
 
 
+def test_values_that_fixed_patterns_find_in_part_are_masked_whole():
+    # The credentials are made up for the test.
+    text = "password: hunter2!Zx9$kQ end"
+    assert secrets.find_secrets(text) == [("assign", 0, 17), ("guess", 10, 24)]
+    assert secrets.mask(text) == "[secret] end"
+    assert secrets.find_secrets("password: x8Fk2pQz9Lm end") == [("assign", 0, 21)]
+
+
 def test_known_patterns_take_few_guesses():
     weak = ("summer2019", "qwerty12345", "hunter2hunter2", "P@ssword", "20240131", "aaaaaaaaaaaa")
     assert all(secrets.guess_bits(value) < secrets.SECRET_BITS for value in weak)
