@@ -7,6 +7,7 @@ value into words, dates, repeats, keyboard walks and characters tried one by one
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_right
 from functools import lru_cache
@@ -16,7 +17,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketframe.llm.batches import slices
+from marketframe.llm.batches import slices, tokenizer_file
 
 #: Kinds of fixed patterns in their order, with the least length of the group that decides.
 PATTERNS = {
@@ -50,10 +51,25 @@ STEPS = {a + b for row in WALKS for a, b in zip(row, row[1:], strict=False)}
 STEPS |= {step[::-1] for step in STEPS}
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]?\d[-/.]?[0-3]?\d|[0-3]?\d[-/.]?[01]?\d[-/.]?(?:19|20)\d\d"
                   r"|(?:19|20)\d\d)")
-WORD = re.compile(r"[A-Z]?[a-z]{3,12}|[A-Z]{3,12}")
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
-#: Bits for a word of a large dictionary, for a date, and for where a keyboard walk starts.
-WORD_BITS, DATE_BITS, WALK_BITS = 17.0, 15.2, 6.0
+#: Bits for a date, and for where a keyboard walk starts.
+DATE_BITS, WALK_BITS = 15.2, 6.0
+#: The vocabulary whose whole words are the word list, and the lengths of words that count.
+WORD_FILE, WORD_LENGTHS = "word_bpe_49k.json", range(4, 17)
+
+
+@lru_cache(maxsize=1)
+def ranked_words() -> dict[str, int]:
+    """About 28,000 English words by rank, the most frequent first.
+
+    They are the pieces that end a word in a vocabulary file, which lists frequent pieces first.
+    """
+    model = json.loads(tokenizer_file(WORD_FILE))["model"]
+    pieces, suffix = model["vocab"], model["end_of_word_suffix"]
+    ends = (piece.removesuffix(suffix) for piece in sorted(pieces, key=pieces.get)
+            if piece.endswith(suffix))
+    words = (end for end in ends if len(end) in WORD_LENGTHS and end.isascii() and end.isalpha())
+    return {word: rank for rank, word in enumerate(words, 1)}
 
 
 def _character_bits(character: str) -> float:
@@ -62,16 +78,18 @@ def _character_bits(character: str) -> float:
     return log2(26) if character.isalpha() else log2(33)
 
 
-def _segments(value: str, start: int):
+def _segments(value: str, start: int, words: dict[str, int]):
     """Ends and costs of the segments that begin at ``start``."""
     yield start + 1, _character_bits(value[start])
-    plain = value[start:start + 12].lower().translate(LOOKALIKES)
+    plain = value[start:start + WORD_LENGTHS[-1]].lower().translate(LOOKALIKES)
     for rank, word in enumerate(COMMON_WORDS):
         if plain.startswith(word):
             changed = value[start:start + len(word)] != word
             yield start + len(word), log2(rank + 2) + changed
-    if word := WORD.match(value, start):
-        yield word.end(), WORD_BITS
+    for length in WORD_LENGTHS[:max(0, len(plain) - WORD_LENGTHS[0] + 1)]:
+        if rank := words.get(plain[:length]):
+            changed = value[start:start + length] != plain[:length]
+            yield start + length, log2(rank + 1) + changed
     if date := DATE.match(value, start):
         yield date.end(), DATE_BITS
     end = start + 1
@@ -85,22 +103,23 @@ def _segments(value: str, start: int):
                              + log2((repeat.end() - start) / len(block)))
 
 
-@lru_cache(maxsize=4096)
-def guess_bits(value: str, enough: float = inf) -> float:
+def guess_bits(value: str, enough: float = inf, words: dict[str, int] | None = None) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes.
 
     Segmentations are not followed beyond ``enough`` bits, which keeps long values cheap; the
-    result is then at least that much.
+    result is then at least that much. ``words`` holds the ranks of known words (default:
+    ``ranked_words``).
     """
+    words = ranked_words() if words is None else words
     best = [0.0, *[inf] * len(value)]
     for start in range(len(value)):
         if best[start] < enough:
-            for end, bits in _segments(value, start):
+            for end, bits in _segments(value, start, words):
                 best[end] = min(best[end], best[start] + bits)
     return best[-1]
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, words: dict[str, int] | None = None) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of all secrets of a text, by start.
 
     The kinds of PATTERNS come first where starts are equal. A guessed value is left out if their
@@ -120,7 +139,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         start, end = match.span(1)
         before = bisect_right(known, start, key=itemgetter(0))
         covered = before > 0 and known[before - 1][1] >= end
-        if not covered and guess_bits(match[1], SECRET_BITS) >= SECRET_BITS:
+        if not covered and guess_bits(match[1], SECRET_BITS, words) >= SECRET_BITS:
             found.append((GUESSED, start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -132,11 +151,12 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     source = docs.select(docs[key].alias(key), docs[text].alias("_text"))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    words = ranked_words()  # read here, so executors need no file
 
     def run(batches):
         for batch in slices(batches, "_text"):
-            spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t or "")]
-                     for t in batch.column(1).to_pylist()]
+            spans = [[dict(zip(("kind", "start", "end"), s, strict=True))
+                      for s in find_secrets(t or "", words)] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(span))],
                                              names=[key, "spans"])
 
@@ -145,10 +165,10 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         run, f"`{key}` {kind}, spans array<struct<kind:string,start:long,end:long>>")
 
 
-def mask(text: str, label: str = "[secret]") -> str:
+def mask(text: str, label: str = "[secret]", words: dict[str, int] | None = None) -> str:
     """The text with ``label`` in place of every secret; overlapping ones get one label."""
     parts, at = [], 0
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, words):
         if start >= at:
             parts += [text[at:start], label]
         at = max(at, end)
@@ -162,11 +182,12 @@ def mask_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars") -
     """
     at = docs.columns.index(text)
     size = docs.columns.index(length) if length in docs.columns else None
+    words = ranked_words()  # read here, so executors need no file
 
     def run(batches):
         for batch in slices(batches, text):
             columns, old = list(batch.columns), batch.column(at).to_pylist()
-            new = [t if t is None else mask(t) for t in old]
+            new = [t if t is None else mask(t, words=words) for t in old]
             columns[at] = pa.array(new, pa.string())
             if size is not None:
                 was = columns[size].to_pylist()

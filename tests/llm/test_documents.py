@@ -133,6 +133,14 @@ def test_known_patterns_take_few_guesses():
     assert secrets.guess_bits("x8F!k2pQz9") >= secrets.SECRET_BITS
 
 
+def test_only_known_words_are_cheap():
+    # The credentials are made up for the test.
+    for text in ("pwd: qzvkwpxjtbnmrlfh", "Bearer hwmzkqtrvbxjplnd", "db://me:kvqzjwxrtbpm@host"):
+        assert [kind for kind, *_ in secrets.find_secrets(text)] == ["guess"]
+    assert secrets.find_secrets("pwd: something, login: elephantgarden") == []
+    assert 25_000 < len(secrets.ranked_words()) < 30_000
+
+
 def test_long_values_are_judged_in_little_time():
     # Made-up values: a single repeat is easy to guess, mixed characters are not.
     assert secrets.find_secrets("pwd: " + "z" * 200_000) == []
