@@ -28,13 +28,23 @@ PATTERNS = {
 }
 GUESSED = "guess"
 KINDS = (*PATTERNS, GUESSED)
-#: Where a credential is expected though no fixed pattern applies; the last group is its value. Short
-#: names begin a word or follow a sign or digit, as in DB_PASS; long ones may end any name.
+#: Names of credentials. Short ones begin a word or follow a sign or digit, as in DB_PASS; long ones
+#: may end any name.
+NAME = (r"(?:password|passwd|secret|token|(?:api|private|access|secret)[ _-]?key"
+        r"|(?<![a-z])(?:pwd|pass|passcode|passphrase|credentials?|auth|login))")
+#: Where a credential is expected though no fixed pattern applies; the last group is its value. It
+#: ends at white space or its closing quote. Without an opening one, a quote ends it unless a letter or
+#: digit follows, and so do a tag and the next field, as in ``pwd=...;host=...``. In a URL it ends at
+#: the last @ before the path; a port is no value.
 CONTEXT = re.compile(
-    r"""(?:(?:password|passwd|secret|token|(?:api|private|access|secret)[ _-]?key"""
-    r"""|(?<![a-z])(?:pwd|pass|passcode|passphrase|credentials?|auth|login))"""
-    r"""["']?(?:\s*[:=]\s*|\sis\s)["']?(?:bearer\s|basic\s)?"""
-    r"""|\bbearer\s|://[^\s/:@]{1,64}:)([^\s"'<>,;@]{6,})""", re.ASCII | re.IGNORECASE)
+    rf"""(?:{NAME}["']?(?:\s*[:=]\s*|\sis\s)(?!["']?{NAME}["']?\s*[:=])|\bbearer\s)"""
+    r"""(?:(["'])(?:bearer\s|basic\s)?((?:(?!\1)\S)++)"""
+    r"""|(?:bearer\s|basic\s)?((?:[^\s"'<,;&]|["'](?=[a-z0-9])|[,;&](?![a-z_][a-z_\x20]{1,30}[=:])"""
+    r"""|<(?!/[a-z]|(?:a|b|br|code|div|em|i|li|p|span|strong|td|tr)[\s/>]))++))"""
+    r"""|://[^\s/:@]{0,64}:(?!\d{1,5}(?:[/?#\s]|\Z))([^\s"'<>@]+(?:@[^\s"'<>/@]+(?=@))*)""",
+    re.ASCII | re.IGNORECASE)
+#: What may follow a value directly, and punctuation that otherwise isn't part of its end.
+CLOSING, TRAILING = frozenset("\"'@"), ".,;:)]}>"
 #: A value that takes at least 2 to this power guesses is a secret.
 SECRET_BITS = 40.0
 
@@ -136,10 +146,12 @@ def find_secrets(text: str, words: dict[str, int] | None = None) -> list[tuple[s
         else:
             known.append([start, end])
     for match in CONTEXT.finditer(text):
-        start, end = match.span(1)
+        start, end = match.span(match.lastindex)
+        if text[end:end + 1] not in CLOSING:
+            end = start + len(text[start:end].rstrip(TRAILING))
         before = bisect_right(known, start, key=itemgetter(0))
         covered = before > 0 and known[before - 1][1] >= end
-        if not covered and guess_bits(match[1], SECRET_BITS, words) >= SECRET_BITS:
+        if not covered and guess_bits(text[start:end], SECRET_BITS, words) >= SECRET_BITS:
             found.append((GUESSED, start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

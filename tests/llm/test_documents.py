@@ -141,6 +141,17 @@ def test_only_known_words_are_cheap():
     assert 25_000 < len(secrets.ranked_words()) < 30_000
 
 
+@pytest.mark.parametrize(("text", "value"), [
+    # The credentials are made up for the test.
+    ("pwd: zH8$kq1@mP0w.", "zH8$kq1@mP0w"), ("pwd: z,H8;k<q1>mP0w, then", "z,H8;k<q1>mP0w"),
+    ("pwd='zH8\"kq1@mP0w,' x", "zH8\"kq1@mP0w,"), ("<b>pwd: zH8$kq1@mP0w</b>", "zH8$kq1@mP0w"),
+    ("Pwd=zH8$kq1@mP0w;User ID=me", "zH8$kq1@mP0w"), ("login: pwd: zH8$kq1@mP0w", "zH8$kq1@mP0w"),
+    ("db://me:zH8$kq1,mP0w@host/x@y", "zH8$kq1,mP0w"), ("db://:zH8$kq1@mP0w@host", "zH8$kq1@mP0w"),
+    ("http://host:8080/a/long/path/Q7x$z", None), ("Pwd=guest;Database=production", None)])
+def test_values_reach_to_their_end(text, value):
+    assert [text[a:b] for _, a, b in secrets.find_secrets(text)] == ([value] if value else [])
+
+
 def test_long_values_are_judged_in_little_time():
     # Made-up values: a single repeat is easy to guess, mixed characters are not.
     assert secrets.find_secrets("pwd: " + "z" * 200_000) == []
