@@ -45,8 +45,10 @@ CONTEXT = re.compile(
     re.ASCII | re.IGNORECASE)
 #: What may follow a value directly, and punctuation that otherwise isn't part of its end.
 CLOSING, TRAILING = frozenset("\"'@"), ".,;:)]}>"
-#: A value that takes at least 2 to this power guesses is a secret.
-SECRET_BITS = 40.0
+#: A value that takes at least 2 to this power guesses is a secret. That is just above eight letters of
+#: one case, which may be an unknown word. Nine in ten random values of eight letters, digits and signs
+#: take more guesses, and few that people make up do.
+SECRET_BITS = 38.0
 
 #: Frequent parts of passwords, the most frequent first.
 COMMON_WORDS = (
@@ -56,7 +58,8 @@ COMMON_WORDS = (
     "guest", "pass", "love", "summer", "winter", "spring", "autumn", "company", "server",
 )
 LOOKALIKES = str.maketrans("013457@$!", "oleastasi")
-WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
+WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz",
+         "1qaz2wsx3edc4rfv5tgb6yhn7ujm", "1q2w3e4r5t6y7u8i9o0p")
 STEPS = {a + b for row in WALKS for a, b in zip(row, row[1:], strict=False)}
 STEPS |= {step[::-1] for step in STEPS}
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]?\d[-/.]?[0-3]?\d|[0-3]?\d[-/.]?[01]?\d[-/.]?(?:19|20)\d\d"
@@ -82,15 +85,33 @@ def ranked_words() -> dict[str, int]:
     return {word: rank for rank, word in enumerate(words, 1)}
 
 
-def _character_bits(character: str) -> float:
+def _class_size(character: str) -> int:
+    """How many characters the class has: digits, capitals, other letters or signs."""
     if character.isdigit():
-        return log2(10)
-    return log2(26) if character.isalpha() else log2(33)
+        return 10
+    return 26 if character.isalpha() else 33
+
+
+def _tried_bits(value: str, start: int, enough: float):
+    """Ends and costs of the spans from ``start`` whose characters are tried one by one.
+
+    Each character may be of any class that the span mixes. The last span takes ``enough`` bits.
+    """
+    classes, size = set(), 0
+    for end in range(start + 1, len(value) + 1):
+        character = value[end - 1]
+        kind = (_class_size(character), character.isupper())
+        if kind not in classes:
+            classes.add(kind)
+            size += kind[0]
+        bits = (end - start) * log2(size)
+        yield end, bits
+        if bits >= enough:
+            return
 
 
 def _segments(value: str, start: int, words: dict[str, int]):
-    """Ends and costs of the segments that begin at ``start``."""
-    yield start + 1, _character_bits(value[start])
+    """Ends and costs of the known patterns that begin at ``start``."""
     plain = value[start:start + WORD_LENGTHS[-1]].lower().translate(LOOKALIKES)
     for rank, word in enumerate(COMMON_WORDS):
         if plain.startswith(word):
@@ -109,8 +130,8 @@ def _segments(value: str, start: int, words: dict[str, int]):
         yield end, WALK_BITS + log2(end - start)
     if repeat := REPEAT.match(value, start):
         block = repeat[1]
-        yield repeat.end(), (sum(map(_character_bits, block))
-                             + log2((repeat.end() - start) / len(block)))
+        *_, (_, bits) = _tried_bits(block, 0, inf)
+        yield repeat.end(), bits + log2((repeat.end() - start) / len(block))
 
 
 def guess_bits(value: str, enough: float = inf, words: dict[str, int] | None = None) -> float:
@@ -121,11 +142,17 @@ def guess_bits(value: str, enough: float = inf, words: dict[str, int] | None = N
     ``ranked_words``).
     """
     words = ranked_words() if words is None else words
-    best = [0.0, *[inf] * len(value)]
+    # Two spans of tried characters never meet, or each could pass for one of fewer classes.
+    known = [0.0, *[inf] * len(value)]
+    best = known.copy()
     for start in range(len(value)):
         if best[start] < enough:
             for end, bits in _segments(value, start, words):
-                best[end] = min(best[end], best[start] + bits)
+                known[end] = min(known[end], best[start] + bits)
+                best[end] = min(best[end], known[end])
+        if known[start] < enough:
+            for end, bits in _tried_bits(value, start, enough - known[start]):
+                best[end] = min(best[end], known[start] + bits)
     return best[-1]
 
 

@@ -152,6 +152,18 @@ def test_values_reach_to_their_end(text, value):
     assert [text[a:b] for _, a, b in secrets.find_secrets(text)] == ([value] if value else [])
 
 
+def test_random_values_of_eight_characters_stand_out():
+    # All credentials here are made up for the test.
+    source = random.Random(41)
+    mixed = "".join(map(chr, range(33, 127)))
+    values = ["".join(source.choices(mixed, k=8)) for _ in range(500)]
+    assert sum(secrets.guess_bits(value) >= secrets.SECRET_BITS for value in values) >= 450
+    made = ("rainbow7 Tiger123 flower88 N1rvana1 qazwsx12 marina95 Pokemon! barney01 yellow99 c00kies! "
+            "Phoenix3 asdf1234 falcon21 Matthew5 silver07 gandalf1 bigdaddy Scooter2 01021990 Monday1!").split()
+    assert [v for v in made if secrets.guess_bits(v) >= secrets.SECRET_BITS] == []
+    assert secrets.mask("pwd: xK9!mQ2$ end") == "pwd: [secret] end"
+
+
 def test_long_values_are_judged_in_little_time():
     # Made-up values: a single repeat is easy to guess, mixed characters are not.
     assert secrets.find_secrets("pwd: " + "z" * 200_000) == []
