@@ -34,6 +34,14 @@ def test_markup_of_a_page(spark, model):
                      2: "", 3: ""}
 
 
+@pytest.mark.parametrize("icon", [
+    "<svg-icon name='x'></svg-icon>", "<svg/>", "<svg class='a>b' />", "<title-bar></title-bar>",
+    "<svg viewBox='0 0 1 1'><text>Hidden</text></svg>"])
+def test_text_after_icons_is_kept(icon):
+    page = f"<article>{icon}<p>One two three.</p><svg><path/></svg><p>Four.</p></article>"
+    assert [text for text, _ in page_text.page_blocks(page)] == ["One two three.", "Four."]
+
+
 def test_url_rules_and_lists(spark):
     cases = [("https://A.Example.org/es/x", "example.org/es/", "block"),
              ("http://example.org/en/17?q", "example.org/en/1", "block"),
