@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import (byte_bpe, near_duplicates, packing, page_text, pieces, quality, secrets,
-                             token_files, top_matches, urls)
+from marketframe.llm import (byte_bpe, fingerprints, near_duplicates, packing, page_text, pieces, quality,
+                             secrets, token_files, top_matches, urls)
 from marketframe.llm.batches import tokenizer_file
 from marketframe.session import fresh_dir
 
@@ -96,3 +96,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprint_groups_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and its group under at most two differing bits."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))
