@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.batches import encode_ids, id_encoder, slices
+from marketframe.session import complete_address
 
 SEEK_TABLE, KEY_TABLE, SEEKABLE = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
@@ -95,7 +96,7 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, folder: str, end_id: i
     spark = docs.sparkSession
     source = (docs.select(docs[key].alias("first_key"), docs[text].alias("_text"))
               .repartitionByRange("first_key").sortWithinPartitions("first_key", "_text"))
-    where = folder if "://" in folder else "file://" + folder
+    where = complete_address(spark, folder)
 
     def write(batches):
         store, path = fs.FileSystem.from_uri(where)
