@@ -7,6 +7,7 @@ shared file system; only a local session may fall back to a fresh private folder
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -52,10 +53,25 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    value = tempfile.mkdtemp(prefix="marketframe-")
-    spark.conf.set(_SHARED_DIR_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    # The setting can't change in a running session, but Spark keeps the context's own folder.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketframe-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def complete_address(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its file system, as other programs need it.
+
+    A path without them belongs to the cluster's default file system, not to the local disk.
+    """
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(where)
+    return re.sub("^file:/+", "file:///", where.toString())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that the path names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

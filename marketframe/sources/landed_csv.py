@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.session import path_exists
 from marketframe.sources import feeds
 
 VENDOR_HEADERS = {
@@ -22,11 +23,15 @@ WIDE_COLUMNS = SHORT_COLUMNS + feeds.EXTRA_FIELDS
 
 
 def read_vendor_csv(spark: SparkSession, folder: str, vendor: str) -> DataFrame:
-    """Typed bars of every accepted line of the vendor's landed files under ``folder``."""
+    """Typed bars of every accepted line of the vendor's landed files under ``folder``.
+
+    A folder without files, or one that doesn't exist before the first landing, gives no rows.
+    """
     allowed = VENDOR_HEADERS[vendor]
+    found = [folder] if path_exists(spark, folder) else []
     files = (
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv",
-                        recursiveFileLookup="true")
+        spark.read.format("text").schema("value STRING").load(
+            found, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup="true")
         .select(
             F.col("value").alias("body"),
             F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/[^/]*$", 1)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.plans import feed_jobs, ingest, price_jobs, sentiment_jobs, stream_jobs
@@ -146,3 +147,12 @@ def test_a_stop_before_the_bars_are_written_loses_no_rejects(spark, odd_dir):
     assert rejects and spark.read.parquet(f"{work}/q").count() == rejects
     ingest.ingest_vendor_feeds(spark, responses, history, f"{work}/later", f"{work}/q")
     assert spark.read.parquet(f"{work}/q").count() == rejects
+
+
+@pytest.mark.parametrize("vendor", ["nasdaq", "alpha_vantage"])
+def test_scan_before_the_first_landing_is_empty(spark, tmp_path, vendor):
+    from marketframe.sources.landed_csv import read_vendor_csv
+    (tmp_path / "empty").mkdir()
+    for folder in ("empty", "missing"):
+        found = read_vendor_csv(spark, str(tmp_path / folder), vendor)
+        assert found.columns[:3] == ["symbol", "date", "open"] and found.count() == 0
