@@ -100,3 +100,60 @@ def test_allocate_portfolios_reports_concentration(spark, sf001):
     assert check
     assert all(abs(r.h - r.hhi) < 1e-12 for r in check)
     assert out.where(~F.col("converged") & F.col("hhi").isNotNull()).count() == 0
+
+
+def corners(n, cap):
+    """All corners of the capped set, listed plainly."""
+    full = int(1 / cap + 1e-12)
+    slots = [cap] * full + [1 - full * cap] * (1 - full * cap > 1e-12)
+    for chosen in set(itertools.permutations(range(n), len(slots))):
+        w = np.zeros(n)
+        w[list(chosen)] = slots
+        yield w
+
+
+def test_singular_matrices_with_an_optimum_converge():
+    rng = np.random.default_rng(7)
+    for case in range(1000):
+        n = int(rng.integers(2, 9))
+        factors = rng.normal(size=(int(rng.integers(1, n + 1)), n))
+        cov = factors.T @ factors / 20
+        # Returns that follow from the factors leave no return without variance.
+        mu = 0.01 + cov @ rng.normal(size=n)
+        cap = None if case % 2 else 0.5
+        w, s, ok = max_sharpe(mu, cov, 0.01, cap)
+        assert ok, case
+        e = mu - 0.01
+        slope = e * (w @ cov @ w) - (w @ e) * (cov @ w)
+        if s > 0:
+            # At an optimum no corner lies in a better direction.
+            best = max(c @ slope for c in corners(n, cap or 1.0))
+            assert best - w @ slope < 1e-6 * abs(w @ e) * np.trace(cov)
+
+
+def test_unbounded_ratio_has_no_optimum():
+    assert max_sharpe([0.05, 0.05], [[0.04, -0.04], [-0.04, 0.04]], 0.01)[2] is False
+    assert max_sharpe([0.0, 0.0], [[0.0, 0.0], [0.0, 0.0]], 0.01)[2] is False
+
+
+@pytest.mark.parametrize("cap", [0.3, 0.25, 0.5])
+@pytest.mark.parametrize("seed", range(4))
+def test_capped_losses_equal_the_full_listing(seed, cap):
+    rng = np.random.default_rng(seed)
+    n = 12 if cap > 0.4 else 8
+    factors = rng.normal(size=(n, n)) / 10
+    cov, mu = factors.T @ factors + rng.random() / 50, -rng.random(n) / 5
+    _, s, ok = max_sharpe(mu, cov, 0.01, cap)
+    assert ok and abs(s - max(sharpe(w, mu, cov, 0.01) for w in corners(n, cap))) < 1e-9
+
+
+def test_a_hundred_capped_assets_take_moments():
+    import time
+    rng = np.random.default_rng(3)
+    factors = rng.normal(size=(60, 100)) / 50
+    cov = factors.T @ factors + 0.001 * np.eye(100)
+    start = time.process_time()
+    for mu in (rng.normal(size=100) / 10, -rng.random(100) / 5):
+        w, _, ok = max_sharpe(mu, cov, 0.01, 0.25)
+        assert ok and w.max() <= 0.25 + 1e-9
+    assert time.process_time() - start < 20
