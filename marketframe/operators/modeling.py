@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.indicators import MODEL_FEATURES
@@ -31,8 +31,11 @@ def forward_return(bars: DataFrame, rows: DataFrame, h: int = 1) -> DataFrame:
 
 
 def regression_errors(df: DataFrame, keys: Sequence[str] = ("symbol",), label: str = "label",
-                      prediction: str = "prediction") -> DataFrame:
-    """n, MSE, MAE and R-squared per key; R-squared is 1 or 0 for a constant label."""
+                      prediction: str = "prediction", more: Sequence[Column] = ()) -> DataFrame:
+    """n, MSE, MAE and R-squared per key; R-squared is 1 or 0 for a constant label.
+
+    ``more`` are further aggregates of the same rows.
+    """
     err = F.col(label) - F.col(prediction)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -40,10 +43,12 @@ def regression_errors(df: DataFrame, keys: Sequence[str] = ("symbol",), label: s
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("__ss_res"),
         (F.var_pop(label) * F.count(F.lit(1))).alias("__ss_tot"),
+        *more,
     )
     r2 = (F.when(F.col("__ss_tot") > 0, F.lit(1.0) - F.col("__ss_res") / F.col("__ss_tot"))
           .when(F.col("__ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return stats.select(*keys, "n", "mse", "mae", r2.alias("r2"))
+    return stats.withColumn("r2", r2).drop("__ss_res", "__ss_tot").select(
+        *keys, "n", "mse", "mae", "r2", *stats.columns[len(keys) + 5:])
 
 
 def train_test_split(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
@@ -67,14 +72,17 @@ def cv_folds(train_rows: DataFrame, seed: int = 42, n_folds: int = N_FOLDS) -> D
         "fold", ((F.row_number().over(order) - 1) % n_folds).cast("int"))
 
 
+def scaled_features(features: DataFrame) -> DataFrame:
+    """Indicators that compare across symbols: all but the RSI are divided by the close."""
+    scaled = [(F.col(c) / F.col("close")).alias(c) for c in MODEL_FEATURES if c != "rsi"]
+    return features.where(F.col("close") > 0).select("symbol", "date", *scaled, "rsi")
+
+
 def pooled_rows(features: DataFrame, forward: DataFrame) -> DataFrame:
     """Price-scaled features with the next-bar return as label, for one pooled forest."""
-    scaled = [(F.col(c) / F.col("close")).alias(c) for c in MODEL_FEATURES if c != "rsi"]
-    return (
-        features.join(forward.select("symbol", "date", "forward_return"), ["symbol", "date"])
-        .where(F.col("forward_return").isNotNull() & (F.col("close") > 0))
-        .select("symbol", "date", *scaled, "rsi", F.col("forward_return").alias("label"))
-    )
+    labels = forward.where(F.col("forward_return").isNotNull())
+    return scaled_features(features).join(
+        labels.select("symbol", "date", F.col("forward_return").alias("label")), ["symbol", "date"])
 
 
 def chronological_split(rows: DataFrame, h: int = 1, fraction: float = 0.8) -> DataFrame:
@@ -100,3 +108,29 @@ def chronological_split(rows: DataFrame, h: int = 1, fraction: float = 0.8) -> D
                     .otherwise(F.lit("gap")))
         .drop("__from_end")
     )
+
+
+def next_return_rows(features: DataFrame, adjusted: DataFrame) -> DataFrame:
+    """Scaled features with the total return of the symbol's next bar as ``label``.
+
+    ``next_date`` is that bar's day. Both are null on a symbol's last bar.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    ahead = adjusted.select("symbol", "date", F.lead("total_return").over(series).alias("label"),
+                            F.lead("date").over(series).alias("next_date"))
+    return scaled_features(features).join(ahead, ["symbol", "date"])
+
+
+def split_by_date(labelled: DataFrame, min_rows: int = 10, n_folds: int = N_FOLDS) -> DataFrame:
+    """Mark each symbol's last fifth (rounded up) as test rows and cut the others into date blocks.
+
+    ``fold`` numbers the blocks, whose sizes differ by at most one; test rows have none. Symbols with
+    fewer than ``min_rows`` rows are left out.
+    """
+    whole = Window.partitionBy("symbol")
+    rows = labelled.withColumns({"__n": F.count("*").over(whole),
+                                 "__at": F.row_number().over(whole.orderBy("date"))})
+    rows = rows.where(F.col("__n") >= min_rows).withColumn(
+        "is_test", F.col("__at") > F.col("__n") - F.floor((F.col("__n") + 4) / 5))
+    block = F.ntile(n_folds).over(Window.partitionBy("symbol", "is_test").orderBy("date"))
+    return rows.withColumn("fold", F.when(~F.col("is_test"), block)).drop("__n", "__at")

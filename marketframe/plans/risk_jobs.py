@@ -10,6 +10,7 @@ from marketframe.operators import allocation as AL
 from marketframe.operators import indicators as I
 from marketframe.operators import portfolio as PF
 from marketframe.operators import risk as R
+from marketframe.operators import series as S
 from marketframe.plans.price_jobs import adjust_prices, clean_bars, features
 from marketframe.session import fresh_dir, stored
 from marketframe.sources import tables
@@ -19,8 +20,12 @@ FEATURE_CORRELATION_COLUMNS = ["open", "high", "low", "close", "volume", "return
                                "ema_20", "volatility", "sma_50", "rsi", "macd", "macd_signal"]
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.with_daily_return(clean_bars(spark, data_dir)).select("symbol", "date", "return")
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.return_series(I.with_daily_return(clean_bars(spark, data_dir)))
+
+
+def _total_return_series(adjusted: DataFrame) -> DataFrame:
+    return S.return_series(adjusted.select("symbol", "date", F.col("total_return").alias("return")))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,26 +34,30 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_correlation(spark: SparkSession, data_dir: str, min_overlap: int = 60) -> DataFrame:
     pos = PF.positions(tables.holdings(spark, data_dir))
-    return R.asset_correlation(R.co_held_pairs(pos), _returns(spark, data_dir), min_overlap)
+    return S.asset_correlation(R.co_held_pairs(pos), _series(spark, data_dir), min_overlap)
 
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    holdings = tables.holdings(spark, data_dir)
-    pos = PF.positions(holdings)
-    corr = R.asset_correlation(R.co_held_pairs(pos), _returns(spark, data_dir))
-    return R.top_correlated_pairs(PF.current_holdings(holdings), corr, k)
+    """The strongest correlations within each portfolio; only pairs held now are correlated."""
+    current = PF.current_holdings(tables.holdings(spark, data_dir))
+    pairs = R.co_held_pairs(current, ["portfolio_id"])
+    return R.top_correlated_pairs(current, S.asset_correlation(pairs, _series(spark, data_dir)), k)
 
 
 def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = tables.holdings(spark, data_dir)
-    return R.portfolio_daily_returns(holdings, PF.positions(holdings), _returns(spark, data_dir))
+    return S.portfolio_daily_returns(holdings, PF.positions(holdings), _series(spark, data_dir))
 
 
 def return_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = clean_bars(spark, data_dir)
-    pos = PF.positions(tables.holdings(spark, data_dir))
-    returns = I.with_daily_return(bars).select("symbol", "date", "return")
-    return R.return_moments(pos, returns, bars)
+    return S.return_moments(PF.positions(tables.holdings(spark, data_dir)), _series(spark, data_dir))
+
+
+def backtest_allocations(spark: SparkSession, data_dir: str, rf: float = 0.01) -> DataFrame:
+    """Whether weights chosen from past returns would have beaten those held, snapshot by snapshot."""
+    holdings = tables.holdings(spark, data_dir)
+    series = _total_return_series(adjust_prices(spark, data_dir))
+    return S.backtest_allocations(holdings, PF.positions(holdings), series, rf)
 
 
 def max_sharpe_weights(spark: SparkSession, data_dir: str, rf: float = 0.01) -> DataFrame:
@@ -68,7 +77,7 @@ def allocate_portfolios(spark: SparkSession, data_dir: str, rf: float = 0.01) ->
     """Risk job: feature correlations, estimated moments, max-Sharpe weights and their HHI."""
     out = fresh_dir(spark, "allocation")
     write_table(feature_correlation(spark, data_dir), f"{out}/feature_correlation")
-    moments = return_moments(spark, data_dir)
+    moments = stored(return_moments(spark, data_dir), "moments")
     weights = AL.with_hhi(AL.max_sharpe_weights(AL.moments_inputs(moments), rf))
     return write_table(weights, f"{out}/allocations")
 
@@ -86,8 +95,7 @@ def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     adjusted = stored(adjust_prices(spark, data_dir), "adjusted_prices")
     holdings = tables.holdings(spark, data_dir)
-    returns = adjusted.select("symbol", "date", F.col("total_return").alias("return"))
-    daily = R.portfolio_daily_returns(holdings, PF.positions(holdings), returns)
+    daily = S.portfolio_daily_returns(holdings, PF.positions(holdings), _total_return_series(adjusted))
     symbols = adjusted.select(F.lit("symbol").alias("series_type"), F.col("symbol").alias("series_id"),
                               "date", F.col("adj_close").alias("value"))
     portfolios = A.portfolio_values(stored(daily, "portfolio_returns")).select(
