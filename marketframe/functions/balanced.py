@@ -36,15 +36,22 @@ def numbered(rows: DataFrame, group: list[str], order: list[str],
             .select(*rows.columns, (F.col("_at") + F.col("_shift")).alias("number"), "size"))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
+                counted: str | None = None) -> DataFrame:
     """Join rows with a table that has at most one row for each key; ``how`` is inner or left.
 
     The entries of heavy keys are sent to all tasks (fewer than 1,000 by definition), and their rows
     stay where they are. Only the other rows are shuffled by key. ``rows`` is read up to four times,
-    so it should be a written table or close to one. Null keys match nothing.
+    so it should be a written table or close to one. If ``lookup`` holds the number of rows of each
+    key in the column ``counted``, an inner join needs no pass to count them. Null keys match nothing.
     """
-    most = rows.count() * HEAVY_SHARE
-    found = rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys).na.drop().collect()
+    if counted:
+        most = (lookup.agg(F.sum(counted)).first()[0] or 0) * HEAVY_SHARE
+        heavy_keys, lookup = lookup.where(F.col(counted) > most), lookup.drop(counted)
+    else:
+        most = rows.count() * HEAVY_SHARE
+        heavy_keys = rows.groupBy(*keys).count().where(F.col("count") > most)
+    found = heavy_keys.select(*keys).na.drop().collect()
     if not found:
         return rows.join(lookup, keys, how)
     heavy = F.broadcast(rows.sparkSession.createDataFrame(found, rows.select(*keys).schema))

@@ -77,7 +77,7 @@ def return_moments(positions: DataFrame, series: DataFrame) -> DataFrame:
 
     Positions without a series are left out.
     """
-    held = lookup_join(positions.select(*SNAPSHOT, "symbol"), series, ["symbol"])
+    held = lookup_join(stored(positions.select(*SNAPSHOT, "symbol"), "positions"), series, ["symbol"])
     return held.groupBy(*SNAPSHOT).applyInPandas(_moments, MOMENTS_SCHEMA)
 
 
@@ -136,7 +136,7 @@ def _with_end(holdings: DataFrame, positions: DataFrame) -> DataFrame:
     """Positions with ``valid_to``, the portfolio's next snapshot, which may itself hold nothing."""
     snapshots = holdings.select(*SNAPSHOT).distinct().withColumn(
         "valid_to", F.lead("as_of").over(Window.partitionBy("portfolio_id").orderBy("as_of")))
-    return positions.select(*SNAPSHOT, "symbol", "weight").join(snapshots, SNAPSHOT)
+    return stored(positions.select(*SNAPSHOT, "symbol", "weight").join(snapshots, SNAPSHOT), "positions")
 
 
 def portfolio_daily_returns(holdings: DataFrame, positions: DataFrame, series: DataFrame) -> DataFrame:
