@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.balanced import lookup_join
 from marketframe.llm.batches import slices
 from marketframe.session import stored
 
@@ -124,16 +125,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         kept = stored(frame.distinct(), "links")
         return kept, tuple(kept.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
+    def with_least(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The least neighbour ``m`` of every node, and the rows joined with it."""
+        least = stored(rows.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "least")
+        return least, lookup_join(rows, least, ["a"], counted="n")
+
     links, state = settled(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        _, large = with_least(both)
+        large = large.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        least, small = with_least(stored(large.distinct(), "links"))
+        small = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links, state = settled(small.union(least.select("a", F.col("m").alias("b"))))
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
@@ -216,10 +221,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
                    .groupBy(*digest).agg(F.min("id").alias("node")), "equal_sets")
     banded = (sketches.join(nodes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
               .select("id", F.explode("bands").alias("band")))
-    buckets = (banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .where("first < last").select("band", "first"))
-    families = smallest_reachable(
-        banded.join(buckets, "band").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    buckets = (banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                          F.count("*").alias("n"))
+               .where("first < last").select("band", "first", "n"))
+    shared = lookup_join(banded, stored(buckets, "bands"), ["band"], counted="n")
+    families = smallest_reachable(shared.select(F.col("id").alias("a"), F.col("first").alias("b")))
     families = families.union(families.select(F.col("component").alias("id"), "component").distinct())
 
     sized = families.join(sketches.select("id", "n_shingles"), "id")
@@ -236,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     named = (nodes.join(groups.withColumnRenamed("id", "node"), "node", "left")
              .select(*digest, F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
-    return (sketches.select("id", "n_shingles", *digest).join(named, digest, "left")
+    return (lookup_join(sketches.select("id", "n_shingles", *digest), named, digest, "left")
             .select(F.col("id").alias(key), "n_shingles",
                     F.when(F.col("id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
