@@ -41,7 +41,7 @@ CONTEXT = re.compile(
     r"""(?:(["'])(?:bearer\s|basic\s)?((?:(?!\1)\S)++)"""
     r"""|(?:bearer\s|basic\s)?((?:[^\s"'<,;&]|["'](?=[a-z0-9])|[,;&](?![a-z_][a-z_\x20]{1,30}[=:])"""
     r"""|<(?!/[a-z]|(?:a|b|br|code|div|em|i|li|p|span|strong|td|tr)[\s/>]))++))"""
-    r"""|://[^\s/:@]{0,64}:(?!\d{1,5}(?:[/?#\s]|\Z))([^\s"'<>@]+(?:@[^\s"'<>/@]+(?=@))*)""",
+    r"""|://[^\s/:@]*+:(?!\d{1,5}(?:[/?#\s]|\Z))([^\s"'<>@]+(?:@[^\s"'<>/@]+(?=@))*)""",
     re.ASCII | re.IGNORECASE)
 #: What may follow a value directly, and punctuation that otherwise isn't part of its end.
 CLOSING, TRAILING = frozenset("\"'@"), ".,;:)]}>"
