@@ -42,7 +42,8 @@ ANYWHERE = (
     '<form><p>S</p><label>W</label><select><option>W</option></select><button>W</button></form>',
     '<div class="newsletter"><p>S</p><form><input><button>W</button></form></div>',
     '<div class="share">A A A</div>', '<div class="related"><h3>W</h3><ul><li>A</li><li>A</li></ul></div>',
-    '<div class="popup"><p>S S</p></div>',
+    '<div class="popup"><p>S S</p></div>', '<div class="widget"><h3>W</h3><p>S</p></div>',
+    '<div class="widget">S S</div>',
 )
 AFTER = (
     "<footer><p>W</p></footer>", '<div id="footer"><p>W A A</p></div>', "<footer>A A W S</footer>",
@@ -50,18 +51,24 @@ AFTER = (
     '<div id="comments"><p>S S S S</p><p>S</p></div>', '<ul class="comment-list"><li><p>S S</p></li></ul>',
     '<div class="copyright">W</div>', '<div class="pagination">A A A</div>',
     '<section id="disqus_thread" class="replies"><p>S S</p><p>S S S</p></section>',
+    '<div class="discussion"><h3>W</h3><p>S S S</p><p>S</p></div>', '<div class="responses"><p>S S</p></div>',
 )
+#: Headings of an article. Where its container is telling, some stand in a header of its own.
+TITLE = "<h1>CW</h1>"
+TITLES = (TITLE, TITLE, "<header><h1>CW</h1></header>", '<header class="entry-header"><h2>CW</h2></header>')
 
 
 def labelled_page(source: random.Random) -> tuple[str, str]:
     """A page, and its main text with blocks joined by a space."""
-    article = ["<h1>CW</h1>"] * (source.random() < 0.8)
+    container = source.choice(CONTAINERS)
+    telling = container.startswith(("<article", "<main"))
+    article = [source.choice(TITLES) if telling else TITLE] * (source.random() < 0.8)
     article += source.choices(TEXT_PARTS, k=source.choice((1, 3, 6, 12)))
     for part in source.sample(ANYWHERE, source.choice((0, 0, 1, 2))):
         article.insert(source.randrange(len(article) + 1), part)
     around = source.sample(BEFORE, source.randrange(5)), source.sample(AFTER, source.randrange(4))
     page = "".join([*around[0], *source.sample(ANYWHERE, source.choice((0, 1, 2))),
-                    source.choice(CONTAINERS).format("".join(article)),
+                    container.format("".join(article)),
                     *source.sample(ANYWHERE, source.choice((0, 0, 1))), *around[1]])
     main: list[str] = []
     kept = False
@@ -73,7 +80,7 @@ def labelled_page(source: random.Random) -> tuple[str, str]:
     def fill(match: re.Match) -> str:
         nonlocal kept
         if match[0].startswith("<"):
-            kept = kept and not re.match(r"</?(?:p|li|h\d|t[dh]|pre|blockquote|figcaption)\b", match[0])
+            kept = kept and re.match(r"</?(?:a|b|br)\b", match[0]) is not None
             return match[0]
         if match[0] == "C":
             kept = True

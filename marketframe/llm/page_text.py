@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -41,16 +42,60 @@ CLOSING = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("
 PLAIN = frozenset("html body div span table tbody thead tr".split()) | INLINE
 
 
-@dataclass
-class Element:
-    tag: str
-    features: tuple[str, ...]
+#: Lists and tables, whose items don't close those of a list or table around them.
+NESTS, ITEMS = ("table", "ul", "ol", "dl"), frozenset(("li", "td", "tr", "th", "dt", "dd"))
 
 
 @lru_cache(maxsize=1 << 14)
-def _element(tag: str, rest: str) -> Element:
+def _features(tag: str, rest: str) -> tuple[str, ...]:
+    """What an element's tag, classes, id and role say about the blocks inside it."""
     names = {part for found in NAMES.findall(rest) for part in NAME_PARTS.findall("".join(found).lower())}
-    return Element(tag, (*([] if tag in PLAIN else [f"in {tag}"]), *(f"name {n}" for n in sorted(names))))
+    return (*([] if tag in PLAIN else [f"in {tag}"]), *(f"name {n}" for n in sorted(names)))
+
+
+class OpenElements:
+    """The elements that are open at a place of a page, each with the sum of what they all say.
+
+    Positions by tag make every step independent of the depth.
+    """
+
+    def __init__(self, measure, nothing):
+        self.measure, self.sums = measure, [nothing]
+        self.tags: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+
+    def last(self, *tags: str) -> int:
+        """Position of the innermost open element with one of the tags, or -1."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
+
+    def open(self, tag: str, rest: str) -> None:
+        self.places[tag].append(len(self.tags))
+        if tag not in INLINE:
+            self.blocks.append(len(self.tags))
+        self.tags.append(tag)
+        # The header of an article holds its title, that of a page its logo and menu.
+        own = tag in ("header", "footer") and self.last("article", "main") >= 0
+        self.sums.append(self.sums[-1] + self.measure(_features(f"own {tag}" if own else tag, rest)))
+
+    def close(self, *tags: str) -> None:
+        """Close the innermost element with one of the tags and all inside it.
+
+        An inline element around open blocks only stops counting as open itself.
+        """
+        at = self.last(*tags)
+        if at < 0 or (tags[0] in ITEMS and at < self.last(*NESTS)):
+            return
+        if tags[0] in INLINE and self.blocks and self.blocks[-1] > at:
+            self.places[tags[0]].pop()
+            return
+        for place in range(len(self.tags) - 1, at - 1, -1):
+            places = self.places[self.tags.pop()]
+            if places and places[-1] == place:
+                places.pop()
+            if self.blocks and self.blocks[-1] == place:
+                self.blocks.pop()
+        del self.sums[at + 1:]
 
 
 def _shape(text: str, linked: int) -> list[str]:
@@ -61,36 +106,29 @@ def _shape(text: str, linked: int) -> list[str]:
     return [f"words {size}", f"links {share}", f"ends {text[-1] in '.!?:;…。'}"]
 
 
-def page_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
-    """The texts of a page's leaf blocks in order, each with its features."""
-    blocks: list[tuple[str, tuple[str, ...]]] = []
-    stack: list[Element] = []
-    parts: list[str] = []
+def page_blocks(page: str, measure=tuple, nothing=()) -> list[tuple]:
+    """The texts of a page's leaf blocks in order, each with what its features amount to.
+
+    ``measure`` turns features into values that are added up from the page's root to the block,
+    beginning with ``nothing``; by default they are the features themselves.
+    """
+    blocks, parts = [], []
+    elements = OpenElements(measure, nothing)
     linked = at = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            above = (f for element in stack for f in element.features)
-            blocks.append((text, (*above, *_shape(text, linked))))
+            blocks.append((text, elements.sums[-1] + measure(_shape(text, linked))))
         parts.clear()
         linked = 0
 
-    def close(tags: tuple[str, ...]) -> None:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth].tag in tags:
-                del stack[depth:]
-                return
-            if stack[depth].tag in ("table", "ul", "ol", "dl") and tags[0] in ("li", "td", "tr", "dt"):
-                return
-
     def add(text: str) -> None:
         nonlocal linked
         if text:
             parts.append(text)
-            if any(element.tag == "a" for element in stack[-3:]):
-                linked += len(text)
+            linked += len(text) * bool(elements.places["a"])
 
     for token in TOKENS.finditer(page):
         add(page[at:token.start()])
@@ -101,20 +139,17 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
         if tag == "br":
             parts.append(" ")
         elif tag in INLINE:
-            if token["end"]:
-                close((tag,)) if any(e.tag == tag for e in stack[-6:]) else None
-            elif tag not in VOID:
-                stack.append(_element(tag, token["rest"]))
+            if token["end"] or tag == "a":
+                elements.close(tag)
+            if not token["end"] and tag not in VOID:
+                elements.open(tag, token["rest"])
         else:
             close_block()
             if token["end"]:
-                close((tag,))
+                elements.close(tag)
             elif tag not in VOID:
-                if tag in CLOSING:
-                    close(CLOSING[tag])
-                elif any(element.tag == "p" for element in stack):
-                    close(("p",))
-                stack.append(_element(tag, token["rest"]))
+                elements.close(*CLOSING.get(tag, ("p",)))
+                elements.open(tag, token["rest"])
     add(page[at:])
     close_block()
     return blocks
@@ -127,18 +162,20 @@ class ChainModel:
     features: dict[str, float]
     steps: tuple[tuple[float, float], tuple[float, float]]
 
-    def decode(self, blocks: list[tuple[str, tuple[str, ...]]]) -> list[bool]:
-        """The most likely labels of a page's blocks (Viterbi)."""
+    def weigh(self, features: Iterable[str]) -> float:
+        return sum(self.features.get(f, 0.0) for f in features)
+
+    def decode(self, scores: list[float]) -> list[bool]:
+        """The most likely labels of blocks with these sums of weights (Viterbi)."""
         (oo, om), (mo, mm) = self.steps
-        weight, choices = self.features.get, []
+        choices = []
         other = main = 0.0
-        for at, (_, features) in enumerate(blocks):
-            score = sum(weight(f, 0.0) for f in features)
+        for at, score in enumerate(scores):
             if at:
                 choices.append((mo + main > oo + other, mm + main > om + other))
                 other, main = max(oo + other, mo + main), max(om + other, mm + main)
             main += score
-        labels = [main > other] if blocks else []
+        labels = [main > other] if scores else []
         for choice in reversed(choices):
             labels.append(choice[labels[-1]])
         return labels[::-1]
@@ -199,8 +236,9 @@ def train(pages: list[tuple[str, str]], rounds: int = 150, penalty: float = 1e-3
 
 def main_text(page: str, model: ChainModel) -> str:
     """The main text of a page, its blocks joined by a space."""
-    blocks = page_blocks(page)
-    return " ".join(text for (text, _), main in zip(blocks, model.decode(blocks), strict=True) if main)
+    blocks = page_blocks(page, model.weigh, 0.0)
+    labels = model.decode([score for _, score in blocks])
+    return " ".join(text for (text, _), main in zip(blocks, labels, strict=True) if main)
 
 
 def extract_pages(pages: DataFrame, model: ChainModel | None = None, page: str = "html",
