@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from marketframe.session import stored
 UNWANTED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "sex",
                   "spam", "tracker", "viagra")
 
-HASHES = 6
-BITS_PER_KEY = 9
-#: The cascade is sent to every task. At about 10 bits a key, this many keys take some 25 MB.
+#: A filter has at least so many hashes, each of which takes 1.5 bits a key.
+HASHES, BITS_PER_HASH = 6, 1.5
+#: The cascade is sent to every task. With a thousand other keys for each, this many take some 50 MB.
 MAX_LISTED = 20_000_000
 
 
@@ -68,11 +69,11 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) ->
     return result
 
 
-def _bits(key: Column, size: int, level: int) -> list[Column]:
+def _bits(key: Column, size: int, hashes: int, level: int) -> list[Column]:
     """The bits of a key in a filter of ``size`` bits."""
     first, step = (F.xxhash64(key, F.lit(2 * level + k)) for k in range(2))
     return [F.pmod(first.bitwiseXOR(F.shiftright(step, i)) + F.lit(i), F.lit(size))
-            for i in range(HASHES)]
+            for i in range(hashes)]
 
 
 def _mask(bit: Column) -> Column:
@@ -80,9 +81,9 @@ def _mask(bit: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _filter(keys: DataFrame, size: int, level: int) -> DataFrame:
+def _filter(keys: DataFrame, size: int, hashes: int, level: int) -> DataFrame:
     """One row with the filter's ``words`` of 64 bits."""
-    bit = F.explode(F.array(*_bits(F.col("key"), size, level)))
+    bit = F.explode(F.array(*_bits(F.col("key"), size, hashes, level)))
     found = keys.select(bit.alias("bit")).select(
         F.shiftright("bit", 6).alias("at"), _mask(F.col("bit")).alias("word"))
     empty = keys.sparkSession.range(size // 64).select(F.col("id").alias("at"),
@@ -94,16 +95,16 @@ def _filter(keys: DataFrame, size: int, level: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cascade:
-    """Filters of the listed keys and of the other keys, by turns."""
+    """Filters of the listed keys and of the other keys, by turns, with their bits and hashes."""
 
-    levels: tuple[tuple[DataFrame, int], ...]
+    levels: tuple[tuple[DataFrame, int, int], ...]
 
     def _in_level(self, key: Column, level: int) -> Column:
-        words, size = self.levels[level]
+        words, size, hashes = self.levels[level]
         found = words.scalar()
         return reduce(Column.__and__, (
             F.get(found, F.shiftright(bit, 6).cast("int")).bitwiseAND(_mask(bit)) != 0
-            for bit in _bits(key, size, level)))
+            for bit in _bits(key, size, hashes, level)))
 
     def has(self, key: Column) -> Column:
         """Whether ``key`` is listed: the first filter without it tells."""
@@ -116,12 +117,18 @@ class Cascade:
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
-    """A cascade that is exact for every key of ``universe``; both have the distinct column ``key``."""
+    """A cascade that is exact for every key of ``universe``; both have the distinct column ``key``.
+
+    A filter halves the other keys that it lets through with every hash. The first one gets enough of
+    them to let through no more than are listed, so the cascade grows with the list, not with the
+    universe.
+    """
     inside, outside = listed, stored(universe.join(listed, "key", "left_anti"), "url_keys")
-    levels: list[tuple[DataFrame, int]] = []
+    levels: list[tuple[DataFrame, int, int]] = []
     while count := inside.count():
-        size = max(64, -(-count * BITS_PER_KEY // 64) * 64)
-        levels.append((_filter(inside, size, len(levels)), size))
+        hashes = max(HASHES, ceil(log2(max(1, outside.count()) / count)))
+        size = 64 * ceil(count * hashes * BITS_PER_HASH / 64)
+        levels.append((_filter(inside, size, hashes, len(levels)), size, hashes))
         caught = outside.where(Cascade(tuple(levels))._in_level(F.col("key"), len(levels) - 1))
         inside, outside = stored(caught, "url_keys"), inside
     return Cascade(tuple(levels))

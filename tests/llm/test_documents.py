@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -171,6 +172,29 @@ def test_long_values_are_judged_in_little_time():
     assert secrets.find_secrets("pwd: " + mixed) == [("guess", 5, 5 + len(mixed))]
 
 
+def test_guesses_equal_the_cheapest_of_all_segmentations():
+    words, source = {"tree": 3, "house": 40, "eagle": 500}, random.Random(6)
+
+    def cheapest(value: str, start: int = 0, tried: bool = False) -> float:
+        if start == len(value):
+            return 0.0
+        costs = [bits + cheapest(value, end) for end, bits in secrets._segments(value, start, words)]
+        if not tried:
+            costs += [bits + cheapest(value, end, True)
+                      for end, bits in secrets._tried_bits(value, start, math.inf)]
+        return min(costs, default=math.inf)
+
+    parts = ["tree", "House", "1999", "qwe", "aa", "x", "K", "7", "!", "eagle"]
+    for _ in range(60):
+        value = "".join(source.choices(parts, k=source.randint(1, 4)))
+        assert secrets.guess_bits(value, words=words) == pytest.approx(cheapest(value))
+
+
+def test_passwords_after_long_user_names_are_found():
+    url = f"https://{'u' * 70}:x8F!k2pQz9@host.example/path"
+    assert [url[a:b] for _, a, b in secrets.find_secrets(url)] == ["x8F!k2pQz9"]
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     clean = [" ".join(WORDS[at:at + 90]) for at in range(0, 900, 90)]
     docs = frame(spark, [*clean, clean[0] + " tail", "short", None])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -84,3 +86,52 @@ def test_top_matches_equal_brute_force(spark, monkeypatch):
     few = whole.where("id < 3")
     assert top_matches.top_matches(few, few.where("id = 0"), k=5).count() == 2
     assert top_matches.top_matches(few.where("id < 0"), few.where("id < 0")).count() == 0
+
+
+def test_filters_grow_with_the_list(spark):
+    listed = spark.range(20).selectExpr("concat('h', id) AS key")
+    universe = spark.range(200_000).selectExpr("concat('h', id) AS key")
+    cascade = urls.build_cascade(listed, universe)
+    assert sum(size for _, size, _ in cascade.levels) < 2_000
+    assert universe.where(cascade.has(F.col("key"))).count() == 20
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    source = random.Random(9)
+    for n in range(1, 9):
+        steps = tuple(tuple(source.gauss(0, 1) for _ in range(2)) for _ in range(2))
+        scores = [source.gauss(0, 1) for _ in range(n)]
+
+        def total(labels):
+            return (sum(s for s, main in zip(scores, labels, strict=True) if main)
+                    + sum(steps[a][b] for a, b in itertools.pairwise(labels)))
+
+        best = max(itertools.product((False, True), repeat=n), key=total)
+        assert tuple(page_text.ChainModel({}, steps).decode(scores)) == best
+
+
+def test_menus_titles_and_comments(model):
+    text = "<p>One two three four five six. Seven eight nine ten.</p>"
+    kept = "One two three four five six. Seven eight nine ten."
+    menu = "<div><a href='/'><b><i><u><em>Menu item</em></u></i></b></a></div>"
+    assert page_text.main_text(f"{menu}<article>{text}</article>", model) == kept
+    assert page_text.main_text(f"<article>{text}</article><div class='discussion'>{text}</div>", model) == kept
+    assert page_text.main_text(
+        f"<main><header><h1>My title</h1></header>{text}</main><div class='widget'>{text}</div>", model
+    ) == f"My title {kept}"
+
+
+def test_inline_elements_close_at_any_depth():
+    inner = "".join(f"<i class='k{n}'>" for n in range(20))
+    blocks = page_text.page_blocks(f"<b class='open'>{inner}x</b><p>y</p><a>z<p>w</p></a><p>v</p>")
+    names = {text: [f for f in features if f.startswith("name")] for text, features in blocks}
+    assert names["x"] == names["y"] == []
+    links = {text: [f for f in features if f.startswith("links")] for text, features in blocks}
+    assert links["w"] == ["links 3"] and links["v"] == ["links 0"]
+
+
+def test_deep_pages_take_linear_time(model):
+    page = "<div class='x'>t<b>" * 120_000
+    start = time.process_time()
+    page_text.main_text(page, model)
+    assert len(page) > 2_000_000 and time.process_time() - start < 30
