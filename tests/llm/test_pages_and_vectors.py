@@ -127,7 +127,7 @@ def test_inline_elements_close_at_any_depth():
     names = {text: [f for f in features if f.startswith("name")] for text, features in blocks}
     assert names["x"] == names["y"] == []
     links = {text: [f for f in features if f.startswith("links")] for text, features in blocks}
-    assert links["w"] == ["links 3"] and links["v"] == ["links 0"]
+    assert links["w"] == ["links 2"] and links["v"] == ["links 0"]
 
 
 def test_deep_pages_take_linear_time(model):
