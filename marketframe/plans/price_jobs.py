@@ -14,7 +14,7 @@ from marketframe.operators import bars as B
 from marketframe.operators import indicators as I
 from marketframe.session import fresh_dir
 from marketframe.sources import tables
-from marketframe.sources.sinks import write_table
+from marketframe.sources.sinks import write_bucketed, write_table
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +22,15 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.rebuild_daily_bars(tables.stock_prices(spark, data_dir))
 
 
+def stored_bars(spark: SparkSession, data_dir: str, table: str = "daily_bars") -> DataFrame:
+    """Write the clean bars as a table in buckets of symbols, so that indicators need no shuffle."""
+    return write_bucketed(clean_bars(spark, data_dir), fresh_dir(spark, "bars"), table, "symbol", ["date"])
+
+
 def rebuild_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of bad-dated rows and the clean bars table; return the bars."""
-    prices = tables.stock_prices(spark, data_dir)
-    out = fresh_dir(spark, "daily_bars")
-    write_table(B.quarantined_dates(prices), f"{out}/quarantine")
-    return write_table(B.rebuild_daily_bars(prices), f"{out}/bars",
-                       cluster_by=["symbol"], sort_by=["symbol", "date"])
+    write_table(B.quarantined_dates(tables.stock_prices(spark, data_dir)), fresh_dir(spark, "quarantine"))
+    return stored_bars(spark, data_dir)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from marketframe.operators import linear as L
 from marketframe.operators import modeling as M
 from marketframe.operators import portfolio as PF
 from marketframe.operators import sentiment as SN
-from marketframe.plans.price_jobs import clean_bars
+from marketframe.plans.price_jobs import stored_bars
 from marketframe.session import fresh_dir, stored
 from marketframe.sources import tables
 from marketframe.sources.sinks import write_table
@@ -19,7 +19,7 @@ from marketframe.sources.sinks import write_table
 
 def next_return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled features of every symbol and day with the total return of its next bar, as a table."""
-    bars = stored(clean_bars(spark, data_dir), "bars")
+    bars = stored_bars(spark, data_dir)
     adjusted = A.adjust_prices(bars, tables.corporate_actions(spark, data_dir))
     return stored(M.next_return_rows(I.compute_features(bars), adjusted), "next_returns")
 

@@ -31,6 +31,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` as the catalog table ``table``, in buckets of ``key``, and read it.
+
+    Windows, joins and aggregates by ``key`` on the table need no shuffle. There are as many buckets as
+    the session has shuffle partitions, one file each. The catalog's entry is replaced; files that an
+    earlier table of that name kept elsewhere stay.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *sort_by)
+     .option("path", path).format("parquet").saveAsTable(table))
+    return spark.table(table)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table folder."""
     df.write.mode("append").parquet(path)

@@ -33,3 +33,13 @@ def test_risk_plans_have_no_cartesian_product(spark, sf001):
     for job in (R.asset_correlation, R.portfolio_daily_returns, R.return_moments):
         plan = physical(job(spark, sf001))
         assert "CartesianProduct" not in plan
+
+
+def test_features_of_written_bars_need_no_exchange(spark, sf0001):
+    from marketframe.operators import indicators as I
+    bars = P.stored_bars(spark, sf0001)
+    features = I.compute_features(bars)
+    assert "Exchange" not in physical(features)
+    again = P.features(spark, sf0001)
+    assert features.count() == again.count() > 0
+    assert features.exceptAll(again).isEmpty()
