@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.session import fresh_dir
 from marketframe.sources import tables
+from marketframe.streaming import feature_state as FS
 from marketframe.streaming import incremental as S
 
 
@@ -23,11 +24,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, ddl: str,
 
 
 def run_feature_updates(spark: SparkSession, source: DataFrame, work_dir: str) -> DataFrame:
-    query = S.start(source, S.feature_updates_handler(spark, f"{work_dir}/staged",
-                                                      f"{work_dir}/features"),
-                    f"{work_dir}/checkpoint")
-    query.awaitTermination()
-    return S.read_features(spark, f"{work_dir}/features")
+    """Bring the features table under ``work_dir`` up to date with all arrived price rows."""
+    handler = FS.write_updates(f"{work_dir}/features")
+    S.start(FS.feature_updates(source), handler, f"{work_dir}/checkpoint").awaitTermination()
+    return FS.read_features(spark, f"{work_dir}/features")
 
 
 def stream_feature_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Streaming jobs that keep derived tables current as new rows arrive.
+"""Streaming jobs that keep landed prices and sentiment requests current as new rows arrive.
 
-All three follow one pattern with ``foreachBatch``:
+Both follow one pattern with ``foreachBatch``:
 
 1. the micro-batch's input rows are written to a *staged* table under ``batch_id=<n>``
    (overwrite, so a batch replayed after a failure rewrites the same files);
-2. the keys the batch touches (symbols, runs or publication days) are found;
+2. the keys the batch touches (runs or publication days) are found;
 3. the derived rows of exactly those keys are recomputed from everything staged so far with the
    same batch operators, and written with dynamic partition overwrite.
 
-Late rows are therefore handled like any other: a back-filled bar recomputes its symbol's
-series, a late response re-lands its run, a late headline rebuilds its day's requests. Progress
+Late rows are therefore handled like any other: a late response re-lands its run, a late headline
+rebuilds its day's requests. Progress
 is in the streaming checkpoint and all state is in the staged tables, so a stopped query
 restarts where it left off and the final tables equal the batch jobs over the whole input.
 """
@@ -23,14 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators import bars as B
-from marketframe.operators import indicators as I
 from marketframe.operators import sentiment as SN
 from marketframe.plans import ingest
 from marketframe.sources import feeds
 
-SYMBOL_BUCKETS = 64
-
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -64,46 +60,6 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    """The features table that ``feature_updates_handler`` keeps."""
-    return spark.read.parquet(features_path).where("date IS NOT NULL").drop("bucket")
-
-
-def feature_updates_handler(spark: SparkSession, staged: str, features_path: str,
-                            buckets: int = SYMBOL_BUCKETS):
-    """foreachBatch handler keeping a features table current with arriving price rows.
-
-    Symbols are spread over ``buckets`` folders, which must stay the same for a table's lifetime.
-    Each bucket also has a row without a date: so it is rewritten even when a late row leaves it
-    without features. Read the table with ``read_features``.
-    """
-    def symbol_bucket(symbol: Column) -> Column:
-        return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Stage only each key's first-loaded row of the batch: the rule is a minimum, so the
-        # minimum over staged batch minima equals the minimum over all rows, and repeated
-        # loads and bad dates never reach the state.
-        firsts = B.rebuild_daily_bars(batch).select(
-            "symbol", F.date_format("date", "yyyy-MM-dd").alias("date"),
-            *B.PRICE_FIELDS, F.col("volume").cast("double").alias("volume"), "vendor",
-            "ingest_seq")
-        _stage(firsts.withColumn("bucket", symbol_bucket(F.col("symbol"))), batch_id, staged,
-               "bucket")
-        touched = [r["bucket"] for r in batch.select(
-            symbol_bucket(F.col("symbol")).alias("bucket")).distinct().collect()]
-        # Only the touched buckets' staged files are read (partition pruning on bucket).
-        prices = (spark.read.parquet(staged).where(F.col("bucket").isin(touched))
-                  .drop("batch_id", "bucket"))
-        feats = I.compute_features(B.rebuild_daily_bars(prices)).withColumn(
-            "bucket", symbol_bucket(F.col("symbol")))
-        markers = spark.createDataFrame([(bucket,) for bucket in touched], "bucket INT")
-        _overwrite_partitions(feats.unionByName(markers, allowMissingColumns=True),
-                              features_path, "bucket")
-
-    return handle
-
-
 def ingest_handler(spark: SparkSession, staged: str, history: DataFrame, landed_path: str,
                    quarantine_path: str):
     """foreachBatch handler landing vendor responses run by run as they arrive."""

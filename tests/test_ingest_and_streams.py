@@ -92,7 +92,11 @@ def test_feature_stream_survives_a_restart(spark, sf001):
     _land(parts, 3, src, "stock_prices")
     source = stream_jobs.table_stream(spark, src, "stock_prices", tables.STOCK_PRICES_DDL, 1)
     got = stream_jobs.run_feature_updates(spark, source, f"{work}/job")
-    assert _rows(got) == _rows(price_jobs.features(spark, sf001))
+    # Averages carried on from bar to bar and those of whole series differ by rounding.
+    want = {(r.symbol, r.date): r[2:] for r in price_jobs.features(spark, sf001).collect()}
+    rows = got.collect()
+    assert len(rows) == len(want)
+    assert all(r[2:] == pytest.approx(want[r.symbol, r.date], rel=1e-9, abs=1e-9) for r in rows)
 
 
 def test_ingest_stream_lands_late_responses(spark, sf001):
