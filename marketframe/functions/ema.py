@@ -13,11 +13,9 @@ and evaluated with prefix sums of ``log m``:
     e[t] = sum over s <= t of c[s] * exp(L[t] - L[s]),   L = running sum of log m.
 
 Written directly, ``exp(-L[s])`` overflows after a few thousand rows. The series is therefore cut
-into blocks where ``-L`` crosses multiples of ``block_width``: inside a block the exponents stay
-below ``2 * block_width``, and each block adds the previous block's closing partial sum, scaled by
-``exp(L[t] - L[end])``. Anything older is scaled by less than ``exp(-block_width)`` and vanishes
-in double precision. All steps are window aggregates over the same partitioning, so the scan adds
-sorts but no shuffle.
+into blocks of at most some hundred rows. Inside a block the exponents stay small, and each block
+adds the closing sums of the blocks before it, scaled by ``exp(L[t] - L[end])``. All steps are window
+aggregates in one order of rows, so the scan adds neither sorts nor shuffles for any number of averages.
 """
 
 from __future__ import annotations
@@ -30,93 +28,69 @@ from pyspark.sql import functions as F
 
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
+#: The largest exponent inside a block.
+_WIDTH = 500.0
 
 
 def with_ema(df: DataFrame, value: str, outputs: Mapping[str, int],
              partition_by: Sequence[str] = ("symbol",), order_by: str = "date",
-             block_width: float = 64.0) -> DataFrame:
+             block: str | None = None) -> DataFrame:
     """Add one EMA column per ``{name: span}`` of column ``value``, per partition, by ``order_by``.
 
-    Rows before the first non-NULL value get NULL; a NULL value keeps the previous average.
+    Rows before the first non-NULL value get NULL; a NULL value keeps the previous average. ``block``
+    may name a column that cuts the series into blocks and never falls along ``order_by``; its blocks
+    must be short enough for the least span. Windows ordered by both columns then share one sort.
     """
-    w = Window.partitionBy(*partition_by).orderBy(order_by)
-    upto = w.rowsBetween(_UNBOUNDED, _CURRENT)
-    before = w.rowsBetween(_UNBOUNDED, -1)
-    x = F.col(value)
-    rn, nobs, prev = "__ema_rn", "__ema_nobs", "__ema_prev"
-
-    df = df.withColumns({rn: F.row_number().over(w), nobs: F.count(x).over(upto)})
-    df = df.withColumn(prev, F.last(F.when(x.isNotNull(), F.col(rn)), ignorenulls=True).over(before))
-    gap_plus_one = (F.col(rn) - F.col(prev)).cast("double")
-    seed = x.isNotNull() & (F.col(nobs) == 1)
-    later = x.isNotNull() & (F.col(nobs) > 1)
-    temps = [rn, nobs, prev]
-
-    singles = {name: span for name, span in outputs.items() if span == 1}
-    for name, span in outputs.items():
-        if span < 1:
-            raise ValueError(f"span must be at least 1, got {span}")
-    for name in singles:
-        df = df.withColumn(name, F.last(x, ignorenulls=True).over(upto))
-    spans = [(i, name, span) for i, (name, span) in enumerate(outputs.items()) if span > 1]
-    if not spans:
-        return df.drop(*temps)
-
-    # Spark column names are case-insensitive, so the temporaries need distinct spellings.
-    keys = ("step", "c", "cum", "b", "loc", "lb", "lloc", "lcum", "carry", "blk")
-    cols = {i: {k: f"__ema{i}_{k}" for k in keys} for i, _, _ in spans}
-    for i, _, _ in spans:
-        temps += list(cols[i].values())
-
-    # Per-row scan coefficients of every span, then their running log sums: one window pass.
-    first = {}
-    for i, _, span in spans:
+    least = min(outputs.values())
+    if least < 1:
+        raise ValueError(f"span must be at least 1, got {least}")
+    columns, x = df.columns, F.col(value)
+    if block is None:
+        rows = int(_WIDTH / -math.log(1.0 - 2.0 / (max(least, 2) + 1.0)))
+        at = F.row_number().over(Window.partitionBy(*partition_by).orderBy(order_by))
+        block, df = "__ema_block", df.withColumn("__ema_block", F.floor(at / F.lit(min(rows, 1000))))
+    w = Window.partitionBy(*partition_by).orderBy(block, order_by)
+    upto, before = w.rowsBetween(_UNBOUNDED, _CURRENT), w.rowsBetween(_UNBOUNDED, -1)
+    inside = Window.partitionBy(*partition_by, block).orderBy(order_by).rowsBetween(_UNBOUNDED, _CURRENT)
+
+    df = df.withColumns({"__ema_rn": F.row_number().over(w), "__ema_nobs": F.count(x).over(upto)})
+    df = df.withColumn("__ema_prev", F.last(
+        F.when(x.isNotNull(), F.col("__ema_rn")), ignorenulls=True).over(before))
+    gap_plus_one = (F.col("__ema_rn") - F.col("__ema_prev")).cast("double")
+    seed = x.isNotNull() & (F.col("__ema_nobs") == 1)
+    later = x.isNotNull() & (F.col("__ema_nobs") > 1)
+
+    spans = {i: span for i, span in enumerate(outputs.values()) if span > 1}
+    steps = {}
+    for i, span in spans.items():
         alpha = 2.0 / (span + 1.0)
-        log_beta = math.log(1.0 - alpha)
-        k = F.exp(gap_plus_one * F.lit(log_beta))
-        first[cols[i]["step"]] = (
-            F.when(later, gap_plus_one * F.lit(log_beta) - F.log(k + F.lit(alpha)))
-            .otherwise(F.lit(0.0)))
-        first[cols[i]["c"]] = (
-            F.when(seed, x.cast("double"))
-            .when(later, F.lit(alpha) * x / (k + F.lit(alpha)))
-            .otherwise(F.lit(0.0)))
-    df = df.withColumns(first)
-    df = df.withColumns({cols[i]["cum"]: F.sum(cols[i]["step"]).over(upto) for i, _, _ in spans})
-    df = df.withColumns({
-        cols[i]["b"]: F.floor(-F.col(cols[i]["cum"]) / F.lit(block_width)) for i, _, _ in spans})
-
-    # Block-local partial sums: each span has its own blocks, so its own window.
-    for i, _, _ in spans:
-        c = cols[i]
-        wb = Window.partitionBy(*partition_by, c["b"]).orderBy(order_by)
-        wb_upto = wb.rowsBetween(_UNBOUNDED, _CURRENT)
-        # Block-local log sum, excluding the block's first step (that one only scales the carry).
-        df = df.withColumn(
-            c["blk"], F.sum(c["step"]).over(wb_upto) - F.first(c["step"]).over(wb_upto))
-        df = df.withColumn(
-            c["loc"],
-            F.sum(F.col(c["c"]) * F.exp(-F.col(c["blk"]))).over(wb_upto) * F.exp(F.col(c["blk"])))
-
-    # Carry each block's closing partial sum into the next block: two passes for all spans.
-    lags = {}
-    for i, _, _ in spans:
-        c = cols[i]
-        lags[c["lb"]] = F.lag(c["b"]).over(w)
-        lags[c["lloc"]] = F.lag(c["loc"]).over(w)
-        lags[c["lcum"]] = F.lag(c["cum"]).over(w)
-    df = df.withColumns(lags)
-    df = df.withColumns({
-        cols[i]["carry"]: F.last(
-            F.when(F.col(cols[i]["lb"]) != F.col(cols[i]["b"]),
-                   F.struct(F.col(cols[i]["lloc"]).alias("v"), F.col(cols[i]["lcum"]).alias("L"))),
-            ignorenulls=True).over(upto)
-        for i, _, _ in spans})
-    results = {}
-    for i, name, _ in spans:
-        c = cols[i]
-        carried = F.exp(F.col(c["cum"]) - F.col(c["carry"])["L"]) * F.col(c["carry"])["v"]
-        results[name] = F.when(F.col(nobs) > 0, F.col(c["loc"]) + F.coalesce(carried, F.lit(0.0)))
-    df = df.withColumns(results)
-
-    return df.drop(*temps)
+        faded = gap_plus_one * F.lit(math.log(1.0 - alpha))
+        share = F.exp(faded) + F.lit(alpha)
+        # What is older than a very long gap has no weight left in double precision.
+        steps[f"__ema{i}_step"] = F.when(later, F.greatest(faded - F.log(share), F.lit(-90.0))).otherwise(0.0)
+        steps[f"__ema{i}_add"] = (F.when(seed, x.cast("double"))
+                                  .when(later, F.lit(alpha) * x / share).otherwise(0.0))
+
+    def each(make):
+        return {name: column for i in spans for name, column in make(f"__ema{i}_").items()}
+
+    df = df.withColumns(steps)
+    # The first step of a block only scales what comes from before it.
+    df = df.withColumns(each(lambda p: {
+        f"{p}sum": F.sum(f"{p}step").over(upto),
+        f"{p}in": F.sum(f"{p}step").over(inside) - F.first(f"{p}step").over(inside)}))
+    df = df.withColumns(each(lambda p: {
+        f"{p}own": F.sum(F.col(f"{p}add") * F.exp(-F.col(f"{p}in"))).over(inside) * F.exp(f"{p}in")}))
+    df = df.withColumns({"__ema_last": F.lag(block).over(w), **each(lambda p: {
+        f"{p}end": F.struct(F.lag(f"{p}own").over(w).alias("own"), F.lag(f"{p}sum").over(w).alias("sum"))})})
+    df = df.withColumns(each(lambda p: {f"{p}ends": F.collect_list(
+        F.when(F.col("__ema_last") != F.col(block), F.col(f"{p}end"))).over(upto)}))
+
+    def average(i: int):
+        if i not in spans:
+            return F.last(x, ignorenulls=True).over(upto)
+        total = F.aggregate(f"__ema{i}_ends", F.col(f"__ema{i}_own"), lambda sum_, end: (
+            sum_ + end["own"] * F.exp(F.col(f"__ema{i}_sum") - end["sum"])))
+        return F.when(F.col("__ema_nobs") > 0, total)
+
+    return df.withColumns({name: average(i) for i, name in enumerate(outputs)}).select(*columns, *outputs)

@@ -29,11 +29,22 @@ FEATURE_COLUMNS = ["symbol", "date", *OHLCV, *STAGE_ONE, *STAGE_TWO]
 MODEL_FEATURES = ["sma_20", "ema_20", "volatility", "sma_50", "rsi", "macd", "macd_signal"]
 
 
-def _window(keys: Sequence[str] = KEYS, order: str = ORDER):
-    return Window.partitionBy(*keys).orderBy(order)
+#: Blocks of 1,024 days, which cut a series for exponential averages. Windows ordered by block and date
+#: see the same order as by date alone, and share one sort with the averages.
+BLOCK = "__block"
+IN_BLOCKS = (BLOCK, ORDER)
 
 
-def _trailing(n: int, keys: Sequence[str] = KEYS, order: str = ORDER):
+def in_blocks(bars: DataFrame) -> DataFrame:
+    """The bars with the column BLOCK."""
+    return bars.withColumn(BLOCK, F.shiftright(F.unix_date(ORDER), 10))
+
+
+def _window(keys: Sequence[str] = KEYS, order: str | Sequence[str] = ORDER):
+    return Window.partitionBy(*keys).orderBy(*([order] if isinstance(order, str) else order))
+
+
+def _trailing(n: int, keys: Sequence[str] = KEYS, order: str | Sequence[str] = ORDER):
     return _window(keys, order).rowsBetween(-(n - 1), Window.currentRow)
 
 
@@ -79,11 +90,11 @@ def with_rsi(df: DataFrame, n: int = 14, close: str = "close", out: str = "rsi",
 
 
 def with_macd(df: DataFrame, close: str = "close", short: int = 12, long: int = 26,
-              signal: int = 9, keys=KEYS, order=ORDER) -> DataFrame:
+              signal: int = 9, keys=KEYS, order=ORDER, block: str | None = None) -> DataFrame:
     """MACD line (short EMA - long EMA) and its signal line (EMA of the MACD line)."""
-    df = with_ema(df, close, {"__ema_s": short, "__ema_l": long}, keys, order)
+    df = with_ema(df, close, {"__ema_s": short, "__ema_l": long}, keys, order, block)
     df = df.withColumn("macd", F.col("__ema_s") - F.col("__ema_l")).drop("__ema_s", "__ema_l")
-    return with_ema(df, "macd", {"macd_signal": signal}, keys, order)
+    return with_ema(df, "macd", {"macd_signal": signal}, keys, order, block)
 
 
 def with_daily_return(bars: DataFrame) -> DataFrame:
@@ -99,30 +110,31 @@ def with_volatility(bars: DataFrame, n: int = 20) -> DataFrame:
 
 
 def with_ema_20(bars: DataFrame) -> DataFrame:
-    return with_ema(bars, "close", {"ema_20": 20})
+    return with_ema(in_blocks(bars), "close", {"ema_20": 20}, block=BLOCK).drop(BLOCK)
 
 
 def _with_rolling_values(bars: DataFrame) -> DataFrame:
-    return bars.select("symbol", "date", *OHLCV).withColumns({
-        "return": simple_return(),
-        "sma_20": sma("close", 20),
-        "volatility": rolling_std("close", 20),
+    return bars.select("symbol", "date", BLOCK, *OHLCV).withColumns({
+        "return": simple_return(order=IN_BLOCKS),
+        "sma_20": sma("close", 20, order=IN_BLOCKS),
+        "volatility": rolling_std("close", 20, order=IN_BLOCKS),
     })
 
 
+def _stage_one(bars: DataFrame) -> DataFrame:
+    df = with_ema(_with_rolling_values(in_blocks(bars)), "close", {"ema_20": 20}, block=BLOCK)
+    return df.na.drop(how="any", subset=OHLCV + STAGE_ONE)
+
+
 def preprocess_bars(bars: DataFrame) -> DataFrame:
     """Stage one: return, sma_20, ema_20 and volatility on the full series, then complete rows."""
-    df = with_ema(_with_rolling_values(bars), "close", {"ema_20": 20})
-    return df.na.drop(how="any", subset=OHLCV + STAGE_ONE).select(
-        "symbol", "date", *OHLCV, *STAGE_ONE)
+    return _stage_one(bars).select("symbol", "date", *OHLCV, *STAGE_ONE)
 
 
 def compute_features(bars: DataFrame) -> DataFrame:
     """Stage two on stage one's rows as a new series: sma_50, rsi, macd, macd_signal."""
-    df = preprocess_bars(bars)
-    df = df.withColumn("sma_50", sma("close", 50))
-    df = with_rsi(df)
-    df = with_macd(df)
+    df = _stage_one(bars).withColumn("sma_50", sma("close", 50, order=IN_BLOCKS))
+    df = with_macd(with_rsi(df, order=IN_BLOCKS), block=BLOCK)
     return df.na.drop(how="any", subset=STAGE_TWO).select(*FEATURE_COLUMNS)
 
 
@@ -143,5 +155,5 @@ def symbol_snapshot(bars: DataFrame) -> DataFrame:
     The exponential average is left out: a row with a 20-bar mean always has one.
     """
     columns = ["return", "sma_20", "volatility"]
-    complete = _with_rolling_values(bars).na.drop(how="any", subset=OHLCV + columns)
+    complete = _with_rolling_values(in_blocks(bars)).na.drop(how="any", subset=OHLCV + columns)
     return latest_rows(complete.select("symbol", "date", "close", *columns))

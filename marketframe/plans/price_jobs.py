@@ -57,7 +57,8 @@ def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.with_macd(clean_bars(spark, data_dir).select("symbol", "date", "close"))
+    bars = I.in_blocks(clean_bars(spark, data_dir).select("symbol", "date", "close"))
+    return I.with_macd(bars, block=I.BLOCK).drop(I.BLOCK)
 
 
 def preprocess_bars(spark: SparkSession, data_dir: str) -> DataFrame:
