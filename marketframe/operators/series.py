@@ -38,7 +38,7 @@ def return_series(returns: DataFrame) -> DataFrame:
                                 F.col("known.return").alias("returns")), "return_series")
 
 
-def _matrix(days: pd.Series, returns: pd.Series, calendar: np.ndarray) -> np.ndarray:
+def return_matrix(days: pd.Series, returns: pd.Series, calendar: np.ndarray) -> np.ndarray:
     """One row of returns for each series over the days of ``calendar``, NaN where it has none."""
     matrix = np.full((len(days), len(calendar)), np.nan)
     for row, own, values in zip(matrix, days, returns):
@@ -56,7 +56,7 @@ def _day(date) -> int:
 def _shared_returns(held: pd.DataFrame) -> np.ndarray:
     """Returns of a snapshot's symbols on the dates up to it on which all of them have one."""
     shared = reduce(np.intersect1d, (np.asarray(days, int) for days in held["days"]))
-    return _matrix(held["days"], held["returns"], shared[shared <= _day(held["as_of"].iloc[0])])
+    return return_matrix(held["days"], held["returns"], shared[shared <= _day(held["as_of"].iloc[0])])
 
 
 def _moments(held: pd.DataFrame) -> pd.DataFrame:
@@ -86,7 +86,7 @@ def _correlations(min_overlap: int):
         series = series.drop_duplicates("symbol").reset_index(drop=True)
         place = {symbol: i for i, symbol in enumerate(series["symbol"])}
         calendar = np.unique(np.concatenate([np.zeros(0, int), *series["days"]]))
-        values = _matrix(series["days"], series["returns"], calendar)
+        values = return_matrix(series["days"], series["returns"], calendar)
         has = ~np.isnan(values)
         # Sums of products are precise only for values around 0.
         count = np.maximum(has.sum(axis=1, keepdims=True), 1)
@@ -163,7 +163,7 @@ def _backtest(rf: float, min_dates: int):
         days = np.unique(np.concatenate([np.asarray(d, int) for d in held["days"]]))
         days = days[days > _day(held["as_of"].iloc[0])]
         days = days if pd.isna(end) else days[days <= _day(end)]
-        later = np.nan_to_num(_matrix(held["days"], held["returns"], days))
+        later = np.nan_to_num(return_matrix(held["days"], held["returns"], days))
         past = _shared_returns(held)
         chosen = None
         if past.shape[1] >= min_dates:

@@ -22,9 +22,9 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.rebuild_daily_bars(tables.stock_prices(spark, data_dir))
 
 
-def stored_bars(spark: SparkSession, data_dir: str, table: str = "daily_bars") -> DataFrame:
-    """Write the clean bars as a table in buckets of symbols, so that indicators need no shuffle."""
-    return write_bucketed(clean_bars(spark, data_dir), fresh_dir(spark, "bars"), table, "symbol", ["date"])
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean bars in buckets of symbols, so that indicators need no shuffle."""
+    return write_bucketed(clean_bars(spark, data_dir), fresh_dir(spark, "bars"), "symbol", ["date"])
 
 
 def rebuild_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

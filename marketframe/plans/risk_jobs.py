@@ -10,6 +10,7 @@ from marketframe.operators import allocation as AL
 from marketframe.operators import indicators as I
 from marketframe.operators import portfolio as PF
 from marketframe.operators import risk as R
+from marketframe.operators import scenarios as SC
 from marketframe.operators import series as S
 from marketframe.plans.price_jobs import adjust_prices, clean_bars, features
 from marketframe.session import fresh_dir, stored
@@ -29,7 +30,8 @@ def _total_return_series(adjusted: DataFrame) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.feature_correlation(features(spark, data_dir), FEATURE_CORRELATION_COLUMNS)
+    rows = features(spark, data_dir).select(*FEATURE_CORRELATION_COLUMNS)
+    return R.feature_correlation(stored(rows, "features"), FEATURE_CORRELATION_COLUMNS)
 
 
 def asset_correlation(spark: SparkSession, data_dir: str, min_overlap: int = 60) -> DataFrame:
@@ -82,6 +84,23 @@ def allocate_portfolios(spark: SparkSession, data_dir: str, rf: float = 0.01) ->
     return write_table(weights, f"{out}/allocations")
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, market: str = "QVX") -> DataFrame:
+    """What each current portfolio would have lost on the worst days of the price history."""
+    current = PF.current_holdings(tables.holdings(spark, data_dir))
+    series = _total_return_series(adjust_prices(spark, data_dir))
+    return SC.value_at_risk(SC.portfolio_scenarios(current, series, market))
+
+
+def diversification_candidates(spark: SparkSession, data_dir: str, market: str = "QVX", k: int = 5,
+                               min_overlap: int = 250) -> DataFrame:
+    """The trading securities that moved least with each current portfolio."""
+    current = PF.current_holdings(tables.holdings(spark, data_dir))
+    series = _total_return_series(adjust_prices(spark, data_dir))
+    trading = tables.securities(spark, data_dir).where("delisted_on IS NULL")
+    return SC.diversification_candidates(SC.portfolio_scenarios(current, series, market), series, trading,
+                                         k, min_overlap)
+
+
 def rolling_beta(spark: SparkSession, data_dir: str, market: str = "QVX",
                  window: int = 60) -> DataFrame:
     """How strongly each symbol has moved with the market fund over the last ``window`` days."""

@@ -6,6 +6,7 @@ that is retried after an executor loss rewrites the same result instead of addin
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,19 +32,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.parquet(path)
 
 
-def write_bucketed(df: DataFrame, path: str, table: str, key: str, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` as the catalog table ``table``, in buckets of ``key``, and read it.
+def write_bucketed(df: DataFrame, path: str, key: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` in buckets of ``key``, and read it back.
 
-    Windows, joins and aggregates by ``key`` on the table need no shuffle. There are as many buckets as
-    the session has shuffle partitions, one file each. The catalog's entry is replaced; files that an
-    earlier table of that name kept elsewhere stay.
+    Windows, joins and aggregates by ``key`` on the result need no shuffle. There are as many buckets
+    as the session has shuffle partitions, one file each. Spark knows buckets only from its catalog, so
+    the table has an entry there, under a name of its own, until it has been read.
     """
-    spark = df.sparkSession
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *sort_by)
-     .option("path", path).format("parquet").saveAsTable(table))
-    return spark.table(table)
+     .option("path", path).format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files at ``path`` stay
+    return table
 
 
 def append_table(df: DataFrame, path: str) -> None:
