@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import valid_bar_date
-from marketframe.operators import portfolio, risk, sentiment
+from marketframe.operators import portfolio, sentiment, series
 from marketframe.sources import feeds
 
 
@@ -39,7 +39,8 @@ def test_a_snapshot_without_weights_ends_the_one_before(spark):
     returns = spark.createDataFrame(
         [("A", dt.date(2024, 2, 5), 0.1), ("A", dt.date(2024, 3, 5), 0.2)],
         "symbol STRING, date DATE, return DOUBLE")
-    got = risk.portfolio_daily_returns(holdings, portfolio.positions(holdings), returns).collect()
+    got = series.portfolio_daily_returns(
+        holdings, portfolio.positions(holdings), series.return_series(returns)).collect()
     assert [(r.date, r.portfolio_return) for r in got] == [(dt.date(2024, 2, 5), 0.1)]
 
 
