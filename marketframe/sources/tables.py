@@ -80,3 +80,11 @@ def sentiment_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corporate_actions")
+
+
+def portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "portfolios")
+
+
+def fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fx_quotes")
