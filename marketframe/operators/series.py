@@ -132,11 +132,15 @@ def asset_correlation(pairs: DataFrame, series: DataFrame, min_overlap: int = 60
                            "symbol_a STRING, symbol_b STRING, n_dates BIGINT, corr DOUBLE"))
 
 
-def _with_end(holdings: DataFrame, positions: DataFrame) -> DataFrame:
+def _valid_to(holdings: DataFrame, positions: DataFrame) -> DataFrame:
     """Positions with ``valid_to``, the portfolio's next snapshot, which may itself hold nothing."""
     snapshots = holdings.select(*SNAPSHOT).distinct().withColumn(
         "valid_to", F.lead("as_of").over(Window.partitionBy("portfolio_id").orderBy("as_of")))
-    return stored(positions.select(*SNAPSHOT, "symbol", "weight").join(snapshots, SNAPSHOT), "positions")
+    return positions.join(snapshots, SNAPSHOT)
+
+
+def _with_end(holdings: DataFrame, positions: DataFrame) -> DataFrame:
+    return stored(_valid_to(holdings, positions.select(*SNAPSHOT, "symbol", "weight")), "positions")
 
 
 def portfolio_daily_returns(holdings: DataFrame, positions: DataFrame, series: DataFrame) -> DataFrame:
@@ -191,3 +195,32 @@ def backtest_allocations(holdings: DataFrame, positions: DataFrame, series: Data
     """
     held = lookup_join(_with_end(holdings, positions), series, ["symbol"])
     return held.groupBy(*SNAPSHOT).applyInPandas(_backtest(rf, min_dates), BACKTEST_SCHEMA)
+
+
+def _growths(names: tuple[str, ...]):
+    def earn(held: pd.DataFrame) -> pd.DataFrame:
+        held, end = held.sort_values("symbol"), held["valid_to"].iloc[0]
+        days = [np.asarray([] if d is None else d, int) for d in held["days"]]
+        calendar = np.unique(np.concatenate(days))
+        calendar = calendar[calendar > _day(held["as_of"].iloc[0])]
+        calendar = calendar if pd.isna(end) else calendar[calendar <= _day(end)]
+        returns = np.nan_to_num(return_matrix(days, [[] if r is None else r for r in held["returns"]], calendar))
+        found = {"portfolio_id": held["portfolio_id"].iloc[0], "as_of": held["as_of"].iloc[0], "n_days": len(calendar)}
+        for name in names:
+            weights = held[name].astype(float)
+            found[f"{name}_growth"] = None if weights.isna().any() else float(
+                np.prod(1 + weights.to_numpy() @ returns))
+        return pd.DataFrame([found])
+    return earn
+
+
+def snapshot_growths(holdings: DataFrame, weights: DataFrame, series: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """What each set of weights in the columns ``names`` would have grown to after its snapshot.
+
+    ``weights`` has one row per snapshot and symbol. A snapshot lasts until the portfolio's next one. A
+    set with a missing weight has no result, and a symbol without a return on a day adds nothing.
+    """
+    positions = stored(_valid_to(holdings, weights), "positions")
+    columns = ", ".join(f"{name}_growth DOUBLE" for name in names)
+    return lookup_join(positions, series, ["symbol"], "left").groupBy(*SNAPSHOT).applyInPandas(
+        _growths(names), f"portfolio_id STRING, as_of DATE, n_days BIGINT, {columns}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators import adjusted as A
@@ -11,6 +11,7 @@ from marketframe.operators import linear as L
 from marketframe.operators import modeling as M
 from marketframe.operators import portfolio as PF
 from marketframe.operators import sentiment as SN
+from marketframe.operators import series as S
 from marketframe.plans.price_jobs import stored_bars
 from marketframe.session import fresh_dir, stored
 from marketframe.sources import tables
@@ -53,3 +54,39 @@ def rebalance_portfolios(spark: SparkSession, data_dir: str, step: float = 0.1)
     signals = write_table(SN.decisions(forecasts, directions), f"{out}/signals")
     current = PF.current_holdings(tables.holdings(spark, data_dir))
     return write_table(SN.rebalance(current, signals, step), f"{out}/weights")
+
+
+def backtest_signals(spark: SparkSession, data_dir: str, step: float = 0.1) -> DataFrame:
+    """Whether the recommended weight changes would have paid, for every past snapshot.
+
+    Each snapshot gets the recommendation that was possible on its day: models are fitted on the returns
+    known by then. A symbol is so a series of its own for each day on which it was held.
+    """
+    holdings, rows = tables.holdings(spark, data_dir), next_return_rows(spark, data_dir)
+    positions = stored(PF.positions(holdings), "positions")
+    held = positions.select("symbol", "as_of").distinct().withColumn("view", F.concat_ws("@", "symbol", "as_of"))
+    known = rows.join(held, "symbol").where("date <= as_of").withColumns({
+        "label": F.when(F.col("next_date") <= F.col("as_of"), F.col("label")), "symbol": F.col("view")})
+    known = stored(known.drop("view", "as_of"), "known_rows")
+    split = M.split_by_date(known.where("label IS NOT NULL"))
+    forecasts = L.predict(I.latest_rows(known), stored(L.fit_symbols(split.where("NOT is_test")), "view_models"))
+    forecasts = forecasts.select("symbol", "date", F.when(F.abs("prediction") > 1e-12, F.col("prediction"))
+                                 .otherwise(0.0).alias("prediction"))
+
+    directions = SN.sentiment_direction(SN.extract_sentiment(tables.sentiment_calls(spark, data_dir)))
+    own = directions.join(held.select("symbol", "view"), "symbol").withColumn("symbol", F.col("view")).drop("view")
+    signals = SN.decisions(forecasts, own.unionByName(directions.where("symbol IS NULL")))
+
+    current = positions.select(F.struct("portfolio_id", "as_of").alias("portfolio_id"),
+                               F.concat_ws("@", "symbol", "as_of").alias("symbol"), "weight")
+    total = F.sum("old_weight").over(Window.partitionBy("portfolio_id"))
+    weights = SN.rebalance(current, signals, step).withColumn("held", F.when(total != 0, F.col("old_weight") / total))
+    weights = stored(weights.select("portfolio_id.*", F.substring_index("symbol", "@", 1).alias("symbol"), "held",
+                                    F.col("new_weight").alias("tilted")), "tilted_weights")
+    moved = F.when(F.bool_and(F.col("held").isNotNull() & F.col("tilted").isNotNull()),
+                   F.sum(F.abs(F.col("tilted") - F.col("held"))) / 2)
+    adjusted = A.adjust_prices(stored_bars(spark, data_dir), tables.corporate_actions(spark, data_dir))
+    series = S.return_series(adjusted.select("symbol", "date", F.col("total_return").alias("return")))
+    return (S.snapshot_growths(holdings, weights, series, ("held", "tilted"))
+            .join(weights.groupBy(*PF.SNAPSHOT).agg(moved.alias("turnover")), PF.SNAPSHOT)
+            .select(*PF.SNAPSHOT, "n_days", "turnover", "held_growth", "tilted_growth"))
