@@ -83,6 +83,14 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def splits_by_word_pattern(parsed: dict) -> bool:
+    """Whether a vocabulary file, read as JSON, is a byte-level one that uses WORD_PATTERN."""
+    splitter = parsed["pre_tokenizer"] or {}
+    return (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+            and not (splitter.get("add_prefix_space") or parsed["normalizer"]
+                     or parsed["model"]["end_of_word_suffix"]))
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -190,17 +198,19 @@ def _word_encoder(vocabulary: bytes):
 
 @lru_cache(maxsize=2)
 def id_encoder(vocabulary: bytes):
-    """A function from whole texts to token ids, as little-endian unsigned 32-bit integers."""
+    """A function from whole texts to token ids, as little-endian unsigned 32-bit integers.
+
+    Two families of vocabularies are encoded in faster ways; the library encodes whole texts for others.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
     parsed = json.loads(vocabulary)
-    if not (parsed["normalizer"] or parsed["model"]["end_of_word_suffix"]):
+    if splits_by_word_pattern(parsed):
         return _cached(_byte_encoder(vocabulary))
     steps = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", ())]
     splits = json.dumps(SPLIT_PATTERN) in json.dumps(parsed["pre_tokenizer"])
     if splits and steps == ["NFC", "Replace", "Lowercase"]:
         return _word_encoder(vocabulary)
-    by_file = _file_encoder(vocabulary)
-    return _cached(lambda chunks: by_file(list(map(chunk_text, chunks))))
+    return _file_encoder(vocabulary)
 
 
 def encode_ids(texts: list[str | None], encode, end_id: int) -> list[bytes]:

@@ -15,8 +15,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from marketframe.llm.batches import (WORD_PATTERN, ChunkCache, byte_symbols, chunk_text, cut_text,
-                                     slices)
+from marketframe.llm.batches import (
+    WORD_PATTERN, ChunkCache, byte_symbols, chunk_text, cut_text, slices, splits_by_word_pattern)
 
 WORDS = regex.compile(WORD_PATTERN)
 NO_PAIR = np.iinfo(np.int32).max
@@ -132,8 +132,11 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, key: str = "doc_id",
 
     ``vocabulary`` is the content of a byte-level BPE file. No begin or end token is counted; a
     special token's string inside a text counts as that one token. A null or empty text has 0 of
-    both; a null key and repeated rows are kept as they are.
+    both; a null key and repeated rows are kept as they are. A file that cuts texts into words in its own
+    way is refused.
     """
+    if not splits_by_word_pattern(json.loads(vocabulary)):
+        raise ValueError("this vocabulary has its own way to cut texts into words")
     source = docs.select(docs[key].alias(key), docs[text].alias("_text"))
 
     def run(batches):

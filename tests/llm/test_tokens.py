@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from collections import defaultdict
@@ -53,6 +54,22 @@ def test_cached_ids_equal_the_library(texts, name):
         [*ids, 0] for ids in reference(name, texts)]
 
 
+@pytest.mark.parametrize("splitter", [
+    {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Digits", "individual_digits": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}]}])
+def test_other_ways_to_split_are_left_to_the_library(docs, texts, splitter):
+    parsed = json.loads(tokenizer_file("byte_bpe_50k.json")) | {"pre_tokenizer": splitter}
+    vocabulary = json.dumps(parsed).encode()
+    found = encode_ids(texts[:300], id_encoder(vocabulary), 0)
+    library = Tokenizer.from_buffer(vocabulary)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        [*library.encode(t or "", add_special_tokens=False).ids, 0] for t in texts[:300]]
+    with pytest.raises(ValueError):
+        byte_bpe.count_tokens(docs, vocabulary)
+
+
 def test_a_full_cache_starts_anew():
     cache = batches.ChunkCache(lambda chunks: [c * 2 for c in chunks], size=2)
     cache.fill({"a", "b"})
