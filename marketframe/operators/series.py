@@ -125,7 +125,8 @@ def asset_correlation(pairs: DataFrame, series: DataFrame, min_overlap: int = 60
                           F.greatest(block("symbol_a"), block("symbol_b")).alias("high"))
     meetings = placed.select("low", "high").distinct()
     # Aliases tell the two sides of the join below apart.
-    sides = meetings.select(F.col("low").alias("low"), F.col("high").alias("high"), F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    sides = meetings.select(F.col("low").alias("low"), F.col("high").alias("high"),
+                            F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
     needed = series.withColumn("block", block("symbol")).join(sides, "block").drop("block")
     return (needed.groupBy("low", "high").cogroup(placed.groupBy("low", "high"))
             .applyInPandas(_correlations(min_overlap),

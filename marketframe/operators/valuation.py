@@ -58,7 +58,8 @@ def revalue_portfolios(positions: DataFrame, adjusted: DataFrame, securities: Da
     def gain(side: str) -> Column:
         return F.when(F.col(side) == HOME, 1.0).otherwise(F.col(f"{side}_now") / F.col(f"{side}_then"))
 
-    held = held.withColumn("fx_growth", F.when(F.col("own") == F.col("base"), 1.0).otherwise(gain("own") / gain("base")))
+    same = F.col("own") == F.col("base")
+    held = held.withColumn("fx_growth", F.when(same, 1.0).otherwise(gain("own") / gain("base")))
     value = F.col("weight") * F.coalesce("price_growth", F.lit(1.0)) * F.coalesce("fx_growth", F.lit(1.0))
     total = F.sum("value").over(Window.partitionBy("portfolio_id", "as_of"))
     return held.withColumn("value", value).select(
