@@ -124,7 +124,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         left = _blocks(limits, QUERY_BLOCK, asked, "q", "low").withColumn(
             "v", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))))
         right = blocks.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
-        return left.join(right, ["q", "v"]).drop("q", "v")
+        # The copies make both sides far larger than Spark expects, so neither may be broadcast.
+        return left.join(right.hint("merge"), ["q", "v"]).drop("q", "v")
 
     width = 2 * limit
     while width > 1:

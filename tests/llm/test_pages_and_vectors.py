@@ -88,6 +88,12 @@ def test_top_matches_equal_brute_force(spark, monkeypatch):
     assert top_matches.top_matches(few.where("id < 0"), few.where("id < 0")).count() == 0
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    vectors = spark.range(60).selectExpr("id", "array(id, 1L) AS values")
+    plan = top_matches.top_matches(vectors, vectors.where("id % 50 = 0"))._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()
+
+
 def test_filters_grow_with_the_list(spark):
     listed = spark.range(20).selectExpr("concat('h', id) AS key")
     universe = spark.range(200_000).selectExpr("concat('h', id) AS key")
