@@ -114,6 +114,28 @@ def test_new_days_read_no_older_bars():
     assert load(93, 95, -1000) == [93, 94] and updates.log.reads == 1
 
 
+def test_copies_of_a_bar_are_not_kept(monkeypatch):
+    class Nothing:
+        def exists(self):
+            return False
+
+        def update(self, value):
+            pass
+
+        def appendList(self, rows):
+            self.rows = rows
+
+    taken, bars = [], feature_state._bars
+    monkeypatch.setattr(feature_state, "_bars", lambda batch: taken.append(len(batch)) or bars(batch))
+    updates = feature_state.FeatureUpdates()
+    updates.latest, updates.log = Nothing(), Nothing()
+    loads = (pd.DataFrame([(day, 1000 * (9 - load) + day, *[10.0 + load] * 4, 5) for day in (1, 2) for _ in range(50)],
+                          columns=feature_state.BAR) for load in range(9))
+    list(updates.handleInputRows(("A",), loads, None))
+    assert taken == [2] * 9
+    assert sorted(updates.log.rows) == [(day, 1000 + day, *[18.0] * 4, 5) for day in (1, 2)]
+
+
 def test_a_stream_reads_a_table_that_is_a_folder_in_any_time_zone(spark):
     work = tempfile.mkdtemp(prefix="folder-")
     rows = _headlines(spark, (1, "A", "up"), (2, "B", "down"))
