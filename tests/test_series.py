@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from marketframe.functions.sharpe_solver import max_sharpe
+from marketframe.operators import risk as R
 from marketframe.operators import series as S
 
 DAY0 = dt.date(2024, 1, 1)
@@ -66,3 +67,18 @@ def test_correlations_do_not_depend_on_blocks(spark, monkeypatch):
             assert r.corr is None
         else:
             assert r.corr == pytest.approx(np.corrcoef([made[a][d] for d in days], [made[b][d] for d in days])[0, 1])
+
+
+def test_a_series_goes_only_to_the_holders_of_its_symbol(spark, monkeypatch):
+    made = {name: {d: float(d % n) for d in range(1, 40)} for name, n in (("A", 3), ("B", 5), ("C", 7), ("D", 4))}
+    held = spark.createDataFrame([("p", "A"), ("p", "B"), ("q", "A"), ("q", "B"), ("q", "C"), ("r", "D")],
+                                 "portfolio_id STRING, symbol STRING")
+    pairs = R.co_held_pairs(held, ["portfolio_id"])
+    assert sorted(map(tuple, pairs.collect())) == [("A", "B", "p"), ("A", "C", "q"), ("B", "C", "q")]
+
+    def counted(min_overlap):
+        return lambda key, series, pairs: pairs[["symbol_a", "symbol_b"]].assign(n_dates=len(series), corr=0.0)
+
+    monkeypatch.setattr(S, "_correlations", counted)
+    found = {r.symbol_a + r.symbol_b: r.n_dates for r in S.asset_correlation(pairs, series_of(spark, made)).collect()}
+    assert found == {"AB": 2, "AC": 3, "BC": 3}
