@@ -41,6 +41,7 @@ def test_features_of_written_bars_need_no_exchange(spark, sf0001):
     features = I.compute_features(bars)
     assert "Exchange" not in physical(features)
     assert physical(features).count("Sort [") == 1
+    assert physical(features).count("Window [") == 1
     again = P.features(spark, sf0001)
     assert features.count() == again.count() > 0
     assert features.exceptAll(again).isEmpty()
