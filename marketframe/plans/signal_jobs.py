@@ -15,14 +15,18 @@ from marketframe.operators import series as S
 from marketframe.plans.price_jobs import stored_bars
 from marketframe.session import fresh_dir, stored
 from marketframe.sources import tables
-from marketframe.sources.sinks import write_table
+from marketframe.sources.sinks import write_bucketed, write_table
 
 
 def next_return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled features of every symbol and day with the total return of its next bar, as a table."""
+    """Scaled features of every symbol and day with the total return of its next bar, as a table.
+
+    It is written in buckets of symbols, so that work on single symbols needs no shuffle.
+    """
     bars = stored_bars(spark, data_dir)
     adjusted = A.adjust_prices(bars, tables.corporate_actions(spark, data_dir))
-    return stored(M.next_return_rows(I.compute_features(bars), adjusted), "next_returns")
+    return write_bucketed(M.next_return_rows(I.compute_features(bars), adjusted),
+                          fresh_dir(spark, "next_returns"), "symbol", ["date"])
 
 
 def forecast_symbol_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +64,19 @@ def backtest_signals(spark: SparkSession, data_dir: str, step: float = 0.1) -> D
     """Whether the recommended weight changes would have paid, for every past snapshot.
 
     Each snapshot gets the recommendation that was possible on its day: models are fitted on the returns
-    known by then. A symbol is so a series of its own for each day on which it was held.
+    known by then. A symbol is so a series of its own for each day on which it was held. Its rows are
+    copied to these series where they lie, without a shuffle.
     """
     holdings, rows = tables.holdings(spark, data_dir), next_return_rows(spark, data_dir)
     positions = stored(PF.positions(holdings), "positions")
     held = positions.select("symbol", "as_of").distinct().withColumn("view", F.concat_ws("@", "symbol", "as_of"))
-    known = rows.join(held, "symbol").where("date <= as_of").withColumns({
-        "label": F.when(F.col("next_date") <= F.col("as_of"), F.col("label")), "symbol": F.col("view")})
-    known = stored(known.drop("view", "as_of"), "known_rows")
-    split = M.split_by_date(known.where("label IS NOT NULL"))
-    forecasts = L.predict(I.latest_rows(known), stored(L.fit_symbols(split.where("NOT is_test")), "view_models"))
-    forecasts = forecasts.select("symbol", "date", F.when(F.abs("prediction") > 1e-12, F.col("prediction"))
+    series = ["symbol", "as_of"]
+    known = rows.join(held.select(*series), "symbol").where("date <= as_of")
+    split = M.split_by_date(known.where("label IS NOT NULL AND next_date <= as_of"), keys=series)
+    models = stored(L.fit_symbols(split.where("NOT is_test"), series), "view_models")
+    latest = stored(I.latest_rows(known, series), "latest_rows")
+    forecasts = L.predict(latest, models, series).join(held, series)
+    forecasts = forecasts.select(F.col("view").alias("symbol"), "date", F.when(F.abs("prediction") > 1e-12, F.col("prediction"))
                                  .otherwise(0.0).alias("prediction"))
 
     directions = SN.sentiment_direction(SN.extract_sentiment(tables.sentiment_calls(spark, data_dir)))
@@ -86,7 +92,7 @@ def backtest_signals(spark: SparkSession, data_dir: str, step: float = 0.1) -> D
     moved = F.when(F.bool_and(F.col("held").isNotNull() & F.col("tilted").isNotNull()),
                    F.sum(F.abs(F.col("tilted") - F.col("held"))) / 2)
     adjusted = A.adjust_prices(stored_bars(spark, data_dir), tables.corporate_actions(spark, data_dir))
-    series = S.return_series(adjusted.select("symbol", "date", F.col("total_return").alias("return")))
-    return (S.snapshot_growths(holdings, weights, series, ("held", "tilted"))
+    returns = S.return_series(adjusted.select("symbol", "date", F.col("total_return").alias("return")))
+    return (S.snapshot_growths(holdings, weights, returns, ("held", "tilted"))
             .join(weights.groupBy(*PF.SNAPSHOT).agg(moved.alias("turnover")), PF.SNAPSHOT)
             .select(*PF.SNAPSHOT, "n_days", "turnover", "held_growth", "tilted_growth"))

@@ -14,6 +14,7 @@ from marketframe.operators import modeling as M
 from marketframe.operators import pooled as P
 from marketframe.operators import sentiment as SN
 from marketframe.operators.indicators import MODEL_FEATURES
+from marketframe.sources.sinks import write_bucketed
 
 DAY0 = dt.date(2020, 1, 1)
 COLUMNS = list(MODEL_FEATURES)
@@ -82,6 +83,23 @@ def test_saved_model_and_importances(spark, tmp_path):
     assert P.fit_forest(rows.limit(0)) is None
 
 
+def test_series_of_a_symbol_have_models_of_their_own_without_a_shuffle(spark, tmp_path):
+    rows = spark.createDataFrame(pd.concat([labelled_rows(60, "A", 6), labelled_rows(50, "B", 7)]))
+    table = write_bucketed(rows.withColumn("date", F.col("date").cast("date")), str(tmp_path / "rows"), "symbol", ["date"])
+    days = spark.createDataFrame([(s, DAY0 + dt.timedelta(days=d)) for s in "AB" for d in (50, 90)],
+                                 "symbol string, as_of date")
+    known = table.join(F.broadcast(days), "symbol").where("date <= as_of")
+    split = M.split_by_date(known, keys=["symbol", "as_of"]).where("NOT is_test")
+    models = L.fit_symbols(split, ["symbol", "as_of"])
+    assert "Exchange hashpartitioning" not in models._jdf.queryExecution().executedPlan().toString()
+    found = {(r.symbol, r.as_of): r for r in models.collect()}
+    assert len(found) == 4
+    for (symbol, day), model in found.items():
+        alone = M.split_by_date(table.where((F.col("symbol") == symbol) & (F.col("date") <= F.lit(day))))
+        expected = L.fit_symbols(alone.where("NOT is_test")).first()
+        assert model.penalty == expected.penalty and model.coefficients == pytest.approx(expected.coefficients)
+
+
 def test_errors_beside_a_constant(spark):
     rows = spark.createDataFrame([("A", 1.0, 1.5), ("A", 3.0, 2.0), ("B", 0.0, 0.0)],
                                  "symbol string, label double, prediction double")
