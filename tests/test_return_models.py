@@ -83,6 +83,13 @@ def test_saved_model_and_importances(spark, tmp_path):
     assert P.fit_forest(rows.limit(0)) is None
 
 
+def test_a_forest_gets_many_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(P, "TASK_ROWS", 100)
+    rows = spark.createDataFrame(labelled_rows(1000, "A", 5)).coalesce(1)
+    sizes = P.spread_rows(rows).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == 10 and sizes.sum() == 1000 and sizes.max() < 200
+
+
 def test_series_of_a_symbol_have_models_of_their_own_without_a_shuffle(spark, tmp_path):
     rows = spark.createDataFrame(pd.concat([labelled_rows(60, "A", 6), labelled_rows(50, "B", 7)]))
     table = write_bucketed(rows.withColumn("date", F.col("date").cast("date")), str(tmp_path / "rows"), "symbol", ["date"])
