@@ -56,50 +56,64 @@ def value_at_risk(scenarios: DataFrame) -> DataFrame:
     return sorted_.select("portfolio_id", "n_scenarios", *columns)
 
 
-def _least_correlated(k: int, min_overlap: int):
-    def find(key, portfolios: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        rows, found = candidates.sort_values("symbol").reset_index(drop=True), []
-        if len(portfolios) and len(rows):
-            calendar = np.asarray(portfolios["days"].iloc[0], int)
-            theirs = return_matrix(rows["days"], rows["returns"], calendar)
-            has = ~np.isnan(theirs)
-            n = has.sum(axis=1)
-            theirs = np.where(has, theirs, 0.0)
-            theirs = np.where(has, theirs - theirs.sum(axis=1, keepdims=True) / np.maximum(n, 1)[:, None], 0.0)
-            spread = (theirs ** 2).sum(axis=1)
-            for name, held, returns in zip(portfolios["portfolio_id"], portfolios["symbols"], portfolios["returns"]):
-                own = np.asarray(returns, float)
-                own = own - own.mean() if len(own) else own
-                moved = has @ own ** 2 - (has @ own) ** 2 / np.maximum(n, 1)
-                varies = (spread > 1e-25 * n) & (moved > 1e-13 * (has @ own ** 2))
-                free = varies & (n >= max(2, min_overlap)) & ~rows["symbol"].isin(list(held)).to_numpy()
-                corr = np.full(len(rows), np.inf)
-                corr[free] = (theirs @ own)[free] / np.sqrt(spread * moved)[free]
-                found += [(name, rows["symbol"][i], int(n[i]), float(corr[i]))
-                          for i in np.argsort(corr, kind="stable")[:k] if free[i]]
-        return pd.DataFrame(found, columns=["portfolio_id", "symbol", "n_dates", "corr"])
-    return find
+def _packed(calendar: np.ndarray, name: str):
+    """One row for a block: its names, what they hold, and their returns on ``calendar`` as one matrix."""
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(name)
+        matrix = return_matrix(block["days"], block["returns"], calendar)
+        held = [list(symbols) for symbols in block["symbols"]] if "symbols" in block else []
+        return pd.DataFrame({"names": [list(block[name])], "held": [held], "matrix": [matrix.tobytes()]})
+    return pack
+
+
+def _least_correlated(portfolios, candidates, held, own: np.ndarray, theirs: np.ndarray, k: int, min_overlap: int):
+    """The ``k`` candidates outside each portfolio with the smallest correlations, as rows."""
+    has = ~np.isnan(theirs)
+    n = has.sum(axis=1)
+    theirs = np.where(has, theirs, 0.0)
+    theirs = np.where(has, theirs - theirs.sum(axis=1, keepdims=True) / np.maximum(n, 1)[:, None], 0.0)
+    spread, has = (theirs ** 2).sum(axis=1), has.astype(float)
+    own = own - own.mean(axis=1, keepdims=True)
+    squares = own ** 2 @ has.T
+    moved = squares - (own @ has.T) ** 2 / np.maximum(n, 1)
+    free = (spread > 1e-25 * n) & (moved > 1e-13 * squares) & (n >= max(2, min_overlap))
+    free &= ~np.array([np.isin(candidates, list(symbols)) for symbols in held])
+    corr = np.full(free.shape, np.inf)
+    corr[free] = (own @ theirs.T)[free] / np.sqrt(spread * np.where(free, moved, 1.0))[free]
+    return [(name, candidates[i], int(n[i]), float(row[i])) for name, row, allowed in zip(portfolios, corr, free)
+            for i in np.argsort(row, kind="stable")[:k] if allowed[i]]
 
 
 def diversification_candidates(scenarios: DataFrame, series: DataFrame, trading: DataFrame, k: int = 5,
                                min_overlap: int = 250) -> DataFrame:
     """For each portfolio the ``k`` symbols of ``trading`` outside it that moved least with it.
 
-    Blocks of portfolios meet blocks of symbols, and each meeting keeps its best ``k``, so what is ranked
-    in the end is small. Symbols with fewer than ``min_overlap`` shared days, or none of whose returns
-    differ, are left out.
+    Portfolios and symbols are written in blocks, one row each. Every two blocks meet where they are read,
+    so returns are shuffled only once, and each meeting keeps its best ``k``. Symbols with fewer than
+    ``min_overlap`` shared days, or none of whose returns differ, are left out.
     """
     candidates = stored(series.join(trading.select("symbol").distinct(), "symbol", "left_semi"), "candidates")
-    sides = [max(1, frame.count() // BLOCK) for frame in (scenarios, candidates)]
-
-    def dealt(frame: DataFrame, name: str, own: int) -> DataFrame:
-        """Every row in its own block on one side, and in all blocks of the other side."""
-        blocks = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(f"block_{i}") if i != own
-                  else F.pmod(F.xxhash64(name), F.lit(n)).cast("int").alias(f"block_{i}") for i, n in enumerate(sides)]
-        return frame.select("*", *blocks).groupBy("block_0", "block_1")
-
-    best = dealt(scenarios, "portfolio_id", 0).cogroup(dealt(candidates, "symbol", 1)).applyInPandas(
-        _least_correlated(k, min_overlap), "portfolio_id STRING, symbol STRING, n_dates BIGINT, corr DOUBLE")
+    first = scenarios.select("days").first()  # all portfolios have the market's trading calendar
+    calendar = np.array(first.days if first else [], int)
+
+    def blocks(frame: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(name), F.lit(max(1, frame.count() // BLOCK)))
+        packed = frame.groupBy(block.alias("block")).applyInPandas(
+            _packed(calendar, name), "names ARRAY<STRING>, held ARRAY<ARRAY<STRING>>, matrix BINARY")
+        return stored(packed, f"{name}_blocks")
+
+    def find(batches):
+        for batch in batches:
+            found = []
+            for portfolios, held, own, symbols, theirs in batch.itertuples(index=False):
+                own, theirs = (np.frombuffer(m).reshape(len(names), len(calendar))
+                               for m, names in ((own, portfolios), (theirs, symbols)))
+                found += _least_correlated(portfolios, symbols, held, own, theirs, k, min_overlap) if len(calendar) else []
+            yield pd.DataFrame(found, columns=["portfolio_id", "symbol", "n_dates", "corr"])
+
+    pairs = blocks(scenarios, "portfolio_id").crossJoin(
+        blocks(candidates, "symbol").select(F.col("names").alias("symbols"), F.col("matrix").alias("theirs")))
+    best = pairs.mapInPandas(find, "portfolio_id STRING, symbol STRING, n_dates BIGINT, corr DOUBLE")
     order = Window.partitionBy("portfolio_id").orderBy("corr", "symbol")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "portfolio_id", "rank", "symbol", "n_dates", "corr")

@@ -46,3 +46,15 @@ def test_candidates_equal_plain_correlations(spark, monkeypatch):
             r = found.pop((row.portfolio_id, rank))
             assert (r.symbol, r.n_dates) == (symbol, n) and r["corr"] == pytest.approx(corr)
     assert not found
+
+
+def test_returns_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(SC, "BLOCK", 2)
+    rng = np.random.default_rng(9)
+    series = spark.createDataFrame([(f"S{i}", list(range(60)), rng.normal(size=60).tolist()) for i in range(12)], SERIES)
+    held = spark.createDataFrame([(f"P{i}", f"S{i}", 1.0) for i in range(8)], HELD)
+    found = SC.diversification_candidates(SC.portfolio_scenarios(held, series, "S0"), series, series, 3, 30)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 1 and "portfolio_id" in shuffled[0]
+    assert found.count() == 24
