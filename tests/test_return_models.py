@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.functions.forest import read_trees, replaced_forecasts
 from marketframe.operators import linear as L
 from marketframe.operators import modeling as M
 from marketframe.operators import pooled as P
@@ -141,3 +142,23 @@ def test_failed_requests_are_asked_again(spark, tmp_path):
     rows = SN.score_and_store(spark, requests, lambda request: ("new", None), store).collect()
     assert {r.request_key: (r.response, r.error) for r in rows} == {
         str(i): ("new" if i % 2 else "old", None) for i in range(6)}
+
+
+def test_replaced_values_are_forecast_as_by_the_model(spark):
+    rows, others = labelled_rows(400, "A", 8), labelled_rows(400, "A", 9)
+    model = P.fit_forest(spark.createDataFrame(rows))
+    trees = read_trees(model.stages[-1].toDebugString, len(COLUMNS))
+    found = replaced_forecasts(trees, rows[COLUMNS].to_numpy(), others[COLUMNS].to_numpy())
+    for i, column in enumerate(COLUMNS):
+        changed = rows.assign(**{column: others[column], "at": range(400)})
+        expected = P.predict(model, spark.createDataFrame(changed)).orderBy("at").toPandas()["prediction"]
+        assert found[:, i] == pytest.approx(expected.to_numpy(), rel=1e-12, abs=1e-15)
+
+
+def test_importances_need_no_forecast_of_the_model_for_each_shuffled_value(spark, monkeypatch):
+    rows = spark.createDataFrame(labelled_rows(300, "A", 4)).withColumn("date", F.col("date").cast("date"))
+    model, scored = P.fit_forest(rows), []
+    predict = P.predict
+    monkeypatch.setattr(P, "predict", lambda model, frame: scored.append(frame.count()) or predict(model, frame))
+    assert P.permutation_importances(model, rows, shuffles=5).count() == len(COLUMNS)
+    assert scored == [300]
