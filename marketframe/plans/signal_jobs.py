@@ -35,7 +35,7 @@ def forecast_symbol_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     The models with their coefficients and the error of every penalty are kept as tables.
     """
     rows, out = next_return_rows(spark, data_dir), fresh_dir(spark, "return_forecasts")
-    split = stored(M.split_by_date(rows.where("label IS NOT NULL")), "split_rows")
+    split = M.split_by_date(rows.where("label IS NOT NULL"))
     models = write_table(L.fit_symbols(split.where("NOT is_test")), f"{out}/models")
     write_table(models.select("symbol", F.inline("scores")), f"{out}/penalty_scores")
     latest = L.predict(I.latest_rows(rows), models).select("symbol", "date", "prediction")

@@ -16,6 +16,16 @@ def test_a_date_before_a_line_break_is_valid(spark):
         dt.date(2019, 3, 4), dt.date(2019, 3, 4), None]
 
 
+def test_only_the_written_form_of_a_date_is_cast(spark):
+    texts = ["2020-02-29", "2019-02-29", "0000-01-01", "9999-12-31", "2020-13-01", "2020-1-05T", "2020-01-5 ", "2020",
+             "2020-01-05 00:00:00", " 2020-01-05\u00a0", "+2020-01-05", "\u0662020-01-05", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "d STRING").select(
+        valid_bar_date(F.col("d")).cast("string").alias("d"))
+    assert [r.d for r in rows.collect()] == [
+        "2020-02-29", None, "0000-01-01", "9999-12-31", *[None] * 5, "2020-01-05", *[None] * 4]
+    assert "gettimestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_text_in_a_whole_json_document_is_a_summary(spark):
     def answer(content):
         return json.dumps({"choices": [{"message": {"content": content}}]})

@@ -48,6 +48,21 @@ def test_split_by_date_cuts_blocks(spark):
     assert [r.fold for r in split[:18]] == [1] * 4 + [2] * 4 + [3] * 4 + [4] * 3 + [5] * 3
 
 
+def test_blocks_are_cut_and_fitted_in_one_sort_of_stored_rows(spark, tmp_path):
+    lengths = range(10, 32)
+    rows = pd.concat([labelled_rows(n, f"S{n}", n) for n in lengths])
+    table = write_bucketed(spark.createDataFrame(rows), str(tmp_path / "rows"), "symbol", ["date"])
+    split = M.split_by_date(table)
+    found = split.where("NOT is_test").groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "fold"))))
+    for symbol, folds in found.collect():
+        n = int(symbol[1:])
+        blocks = np.array_split(np.arange(n - -(-n // 5)), 5)
+        assert [r.fold for r in folds] == [i for i, block in enumerate(blocks, 1) for _ in block]
+    plan = L.fit_symbols(split.where("NOT is_test"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert len([line for line in plan.splitlines() if "Sort [" in line and "date#" in line]) == 1
+
+
 def test_walk_forward_errors_equal_refitting(spark):
     rows = pd.concat([labelled_rows(200, "A", 2), labelled_rows(70, "B", 3)])
     frame = spark.createDataFrame(rows).withColumns({c: F.col(c).cast("date") for c in ("date", "next_date")})
